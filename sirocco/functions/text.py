@@ -1,23 +1,46 @@
-"""Column expressions that normalise free text for matching."""
+"""Normalisation of free-text place names for matching.
+
+Spark has no Unicode normalisation function, so the key is computed by a
+vectorised (Arrow-batched) pandas UDF. Callers apply it to the *distinct*
+names of a column and join the keys back, so the Python work is bounded by
+the number of distinct names, not by the rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_SEPARATORS = re.compile(r"[\s_\-]+")
 
-def fold_accents(c: Column) -> Column:
-    """Remove diacritics: decompose (NFD) and drop the combining marks."""
-    return F.regexp_replace(F.normalize(c, "NFD"), r"\p{M}+", "")
 
+def name_key(text: str | None) -> str | None:
+    """NFC, accents removed, lower case, separators collapsed to one space, trimmed."""
+    if text is None:
+        return None
+    s = unicodedata.normalize("NFC", text)
+    s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+    s = _SEPARATORS.sub(" ", s.lower())
+    return s.strip()
 
-def match_key(c) -> Column:
-    """Key for matching place names whatever their case, accents and spacing.
 
-    Unicode NFC, accents removed, lower case, hyphens, underscores, tabs,
-    no-break spaces and other white space turned into single spaces, trimmed.
-    """
+@F.pandas_udf(T.StringType())
+def _name_key_udf(names: pd.Series) -> pd.Series:
+    return names.map(name_key, na_action="ignore")
+
+
+def match_key(c) -> Column:
+    """Column expression of :func:`name_key`; prefer :func:`with_match_key` on large inputs."""
     col = F.col(c) if isinstance(c, str) else c
-    s = F.lower(fold_accents(F.normalize(col, "NFC")))
-    s = F.regexp_replace(s, r"(?U)[\s\u00A0\u2007\u202F_\-]+", " ")
-    return F.btrim(s)
+    return _name_key_udf(col)
+
+
+def with_match_key(df: DataFrame, column: str, key: str) -> DataFrame:
+    """Add ``key`` = :func:`name_key` of ``column``, computed once per distinct value."""
+    keys = df.select(column).distinct().withColumn(key, match_key(F.col(column)))
+    return df.join(keys, column, "left")

@@ -208,34 +208,30 @@ def histogram(df: DataFrame, cols: Sequence[str] = DAILY_MEASURES, bins: int = 5
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = DAILY_MEASURES) -> DataFrame:
-    """Pearson r for every ordered pair of measures, in one aggregation pass.
+    """Pearson r for every ordered pair of measures.
 
-    Pairs skip rows where either value is null or NaN; r is null when fewer
-    than two rows remain or a column is constant over them.
+    Each row is turned into one (a, b, x, y) entry per unordered pair, so a
+    single narrow aggregate per pair runs with map-side combine; pairs skip
+    rows where either value is null or NaN. r is null when fewer than two
+    rows remain or a column is constant over them.
     """
     cols = list(cols)
     clean = df.select(*[F.when(_valid(c), F.col(c)).alias(c) for c in cols])
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            k = len(pairs)
-            pairs.append((a, b, k))
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"),
-                     F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{k}"),
-                     F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{k}"),
-                     F.regr_syy(F.col(b), F.col(a)).alias(f"syy{k}")]
-    one = clean.agg(*aggs)
-    rows = []
-    for a, b, k in pairs:
-        n = F.coalesce(F.col(f"n{k}"), F.lit(0)).cast("long")
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        defined = (n >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0)
-        r = F.when(defined, F.lit(1.0) if a == b else
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy{k}") / denom)))
-        rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), n.alias("n"), r.alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    entries = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+               for i, a in enumerate(cols) for b in cols[i:]]
+    long = clean.select(F.inline(F.array(*entries))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                     F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(a, b) for i, a in enumerate(cols) for b in cols[i:]], "a string, b string")
+    j = grid.join(F.broadcast(agg), ["a", "b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    defined = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    ratio = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(ratio))
+    half = j.select("a", "b", n.alias("n"), r.alias("r"))
+    mirror = half.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    return half.unionByName(mirror)
 
 
 MONTHLY_MEASURES = ["temperature_humide", "temperature_air", "humidite_specifique",

@@ -210,12 +210,10 @@ def humidity_regression_job(spark: SparkSession, daily: DataFrame, out: str, tes
     train_s = ml.apply_scaler(train, scaler, ml.KEPT_MEASURES)
     test_s = ml.apply_scaler(test, scaler, ml.KEPT_MEASURES)
     model, candidates = ml.tune_regression(train_s, folds, seed)
-    model.write().overwrite().save(f"{out}/model")
+    model.table(spark).write.mode("overwrite").parquet(f"{out}/model")
     candidates.write.mode("overwrite").parquet(f"{out}/candidates")
-    coefs = dict(zip(ml.FEATURES, [float(x) for x in model.coefficients.toArray()]))
-    coefs["intercept"] = float(model.intercept)
-    metrics = ml.regression_metrics(ml.predict(test_s, coefs))
-    fit_intercept = bool(model.getFitIntercept())
+    metrics = ml.regression_metrics(ml.predict(test_s, model.coefficients()))
+    fit_intercept = model.fit_intercept
     n_train, n_test = train.count(), test.count()
     feats.unpersist()
     return metrics.select(F.lit(fit_intercept).alias("fit_intercept"), F.lit(n_train).cast("long").alias("n_train"),

@@ -1,7 +1,424 @@
 """DuckDB SQL stating what several queries return, over the tables as views by name.
 
-Each constant computes the same rows as the query of the same name; the
-tests compare the two.
+Each constant computes the same rows as the query of the same name in
+:mod:`sirocco.plans.runs`; the tests run both and compare them.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+
+
+def _isnan(c: str) -> str:
+    """NaN test that DuckDB cannot fold away from Parquet column statistics."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+_CODES = "T2M, RH2M, T2MWET, PRECTOTCORR, WS10M, WD10M, T2MDEW, V10M, PS, QV2M, U10M"
+_STORED = ("temperature_air, pression, intensite_vent, humidite_specifique, temperature_point_rosee, "
+           "composante_est_ouest_vent, vitesse_vent, humidite_relative, direction_vent, temperature_humide, "
+           "precipitations_corrigees")
+_DAILY = ("direction_vent, temperature_humide, pression, humidite_specifique, temperature_point_rosee, "
+          "vitesse_vent, intensite_vent, temperature_air, humidite_relative, composante_est_ouest_vent, "
+          "precipitations_corrigees")
+_RENAME = ("T2M AS temperature_air, PS AS pression, WS10M AS intensite_vent, QV2M AS humidite_specifique, "
+           "T2MDEW AS temperature_point_rosee, U10M AS composante_est_ouest_vent, V10M AS vitesse_vent, "
+           "RH2M AS humidite_relative, WD10M AS direction_vent, T2MWET AS temperature_humide, "
+           "PRECTOTCORR AS precipitations_corrigees")
+
+# Raw rows with their time key split: k_date, k_heure, k_ts are null for invalid keys.
+_SPLIT = f"""
+  SELECT *,
+    CASE WHEN k_ok THEN k_day END AS k_date,
+    CASE WHEN k_ok THEN substr(date, 9, 2) || ':00:00' END AS k_heure,
+    CASE WHEN k_ok THEN timezone('UTC', CAST(k_day AS TIMESTAMP) + to_hours(CAST(substr(date, 9, 2) AS INT))) END AS k_ts
+  FROM (
+    SELECT *, CAST(try_strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) AS k_day,
+      coalesce(regexp_full_match(date, '[0-9]{{10}}')
+               AND try_strptime(substr(date, 1, 8), '%Y%m%d') IS NOT NULL
+               AND TRY_CAST(substr(date, 9, 2) AS INT) <= 23, false) AS k_ok
+    FROM hourly_raw)
+"""
+
+_MISSING_CODES = " OR ".join(f"{c} IS NULL OR {_isnan(c)}" for c in
+                             ["T2M", "RH2M", "T2MWET", "PRECTOTCORR", "WS10M", "WD10M", "T2MDEW", "V10M", "PS",
+                              "QV2M", "U10M"])
+
+_CLEAN = f"""
+  SELECT DISTINCT ville, pays, {_RENAME}, k_date AS date, k_heure AS heure
+  FROM ({_SPLIT})
+  WHERE k_ok AND ville IS NOT NULL AND pays IS NOT NULL AND NOT ({_MISSING_CODES})
+    AND T2MWET >= -30 AND RH2M >= -30
+"""
+
+SPLIT_DATE_HOUR_SQL = f"""
+SELECT date AS time_key, ville, pays, {_CODES}, ingested_at, k_date AS date, k_heure AS heure, k_ts AS ts
+FROM ({_SPLIT})
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT * FROM hourly_raw
+WHERE date IS NOT NULL AND ville IS NOT NULL AND pays IS NOT NULL AND ingested_at IS NOT NULL
+  AND NOT ({_MISSING_CODES})
+"""
+
+FILTER_VALID_RANGE_SQL = f"""
+SELECT * FROM hourly_raw
+WHERE T2MWET >= -30 AND RH2M >= -30 AND NOT {_isnan('T2MWET')} AND NOT {_isnan('RH2M')}
+"""
+
+CLEAN_OBSERVATIONS_SQL = f"SELECT ville, pays, {_STORED}, date, heure FROM ({_CLEAN})"
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT ville, pays, {_RENAME}, k_date AS date, k_heure AS heure FROM ({_SPLIT})
+"""
+
+REVISED_READINGS_SQL = f"""
+SELECT pays, ville, date, heure, count(*) AS n_versions, min(temperature_air) AS t_min,
+       max(temperature_air) AS t_max, min(humidite_relative) AS rh_min, max(humidite_relative) AS rh_max
+FROM (SELECT DISTINCT lower(pays) AS pays, ville, {_STORED}, date, heure FROM ({_CLEAN}))
+GROUP BY pays, ville, date, heure
+HAVING count(*) >= 2
+"""
+
+DROP_DUPLICATES_SQL = f"""
+SELECT min(id) AS id, ville, pays, {_STORED}, date, heure
+FROM meteo_data GROUP BY ALL
+"""
+
+QUARANTINE_CODES_SQL = f"""
+SELECT h.date, h.ville, h.pays, {', '.join('h.' + c for c in _CODES.split(', '))}, h.ingested_at,
+  CASE WHEN NOT h.k_ok THEN 'BAD_KEY'
+       WHEN s.pays_l IS NULL THEN 'UNKNOWN_SITE'
+       WHEN {_MISSING_CODES.replace('T2M ', 'h.T2M ')} THEN 'MISSING'
+       WHEN NOT (h.T2MWET >= -30 AND h.RH2M >= -30) THEN 'OUT_OF_RANGE' END AS error_code
+FROM ({_SPLIT}) h
+LEFT JOIN (SELECT DISTINCT lower(pays) AS pays_l, ville FROM weather_sites) s
+  ON lower(h.pays) = s.pays_l AND h.ville = s.ville
+"""
+
+CLIMATE_BY_CITY_MONTH_SQL = """
+SELECT lower(pays) AS pays, ville, CAST(year(date) AS INT) AS annee, CAST(month(date) AS INT) AS mois,
+       count(*) AS n, avg(temperature_air) AS temperature_air_moy,
+       avg(humidite_relative) AS humidite_relative_moy, avg(temperature_humide) AS temperature_humide_moy
+FROM meteo_data
+WHERE temperature_air >= -30 AND humidite_relative >= -30 AND temperature_humide >= -30
+GROUP BY 1, 2, 3, 4
+"""
+
+CLIMATE_CUBE_SQL = """
+SELECT CAST(2 - grouping(pays) - grouping(ville) AS INT) AS level_place,
+       CAST(4 - grouping(annee) - grouping(mois) - grouping(jours) - grouping(heure) AS INT) AS level_time,
+       pays, ville, annee, mois, jours, heure, count(*) AS n,
+       avg(temperature_air) AS temperature_air_moy, avg(humidite_relative) AS humidite_relative_moy,
+       avg(temperature_humide) AS temperature_humide_moy
+FROM (SELECT lower(pays) AS pays, ville, CAST(year(date) AS INT) AS annee, CAST(month(date) AS INT) AS mois,
+             CAST(day(date) AS INT) AS jours, heure, temperature_air, humidite_relative, temperature_humide
+      FROM meteo_data
+      WHERE temperature_air >= -30 AND humidite_relative >= -30 AND temperature_humide >= -30)
+GROUP BY ROLLUP (pays, ville), ROLLUP (annee, mois, jours, heure)
+"""
+
+DAILY_FROM_HOURLY_SQL = """
+SELECT lower(pays) AS pays, ville, date, count(DISTINCT heure) AS n_hours, count(*) AS n_rows,
+       min(temperature_air) AS t_min, max(temperature_air) AS t_max, avg(temperature_air) AS t_mean,
+       avg(humidite_relative) AS rh_mean, sum(precipitations_corrigees) AS precip_total,
+       max(intensite_vent) AS wind_max
+FROM meteo_data
+WHERE temperature_air >= -30 AND humidite_relative >= -30 AND temperature_humide >= -30
+GROUP BY 1, 2, 3
+"""
+
+DIM_TIME_SQL = """
+SELECT id, CAST(strftime(date, '%Y%m%d') AS INT) AS date_key, heure, CAST(year(date) AS INT) AS annee,
+       CAST(month(date) AS INT) AS mois, strftime(date, '%B') AS nom_mois, CAST(day(date) AS INT) AS jours,
+       CAST(isodow(date) AS INT) AS jours_semaine, strftime(date, '%A') AS nom_jours
+FROM meteo_data
+"""
+
+PREVIEW_SQL = """
+SELECT * FROM meteo_data ORDER BY date, heure, pays, ville, id LIMIT 5
+"""
+
+MISSING_HOURS_BY_SITE_DAY_SQL = """
+WITH per_day AS (
+  SELECT lower(pays) AS pays, ville, date, count(DISTINCT heure) AS n_hours, count(*) AS n_rows
+  FROM meteo_data GROUP BY 1, 2, 3),
+span AS (SELECT pays, ville, min(date) AS a, max(date) AS b FROM per_day GROUP BY 1, 2),
+days AS (SELECT pays, ville, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT d.pays, d.ville, d.date, coalesce(p.n_hours, 0) AS n_hours, 24 - coalesce(p.n_hours, 0) AS n_missing,
+       coalesce(p.n_rows, 0) AS n_rows
+FROM days d LEFT JOIN per_day p USING (pays, ville, date)
+"""
+
+INGESTION_LAG_BY_SITE_SQL = f"""
+SELECT s.site_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch(h.ingested_at) - epoch(h.k_ts) > 7 * 86400) AS n_late,
+       max((epoch(h.ingested_at) - epoch(h.k_ts)) / 3600.0) AS max_lag_hours,
+       max(h.k_ts) AS last_observed, max(h.ingested_at) AS last_ingested
+FROM ({_SPLIT}) h JOIN weather_sites s ON lower(h.pays) = lower(s.pays) AND h.ville = s.ville
+WHERE h.k_ok
+GROUP BY s.site_id
+"""
+
+SITES_WITHOUT_READINGS_SQL = """
+SELECT site_id, pays, ville FROM weather_sites s
+WHERE NOT EXISTS (SELECT 1 FROM hourly_raw h WHERE lower(h.pays) = lower(s.pays) AND h.ville = s.ville)
+"""
+
+FETCH_FAILURES_BY_SITE_SQL = """
+WITH f AS (
+  SELECT *, (http_status <> 200 OR properties IS NULL) AS failed FROM power_payloads)
+SELECT lower(pays) AS pays, ville, count(*) AS n_fetches, count(*) FILTER (WHERE failed) AS n_failed,
+       max(fetched_at) FILTER (WHERE failed) AS last_failed_at,
+       arg_max(http_status, (fetched_at, payload_id)) FILTER (WHERE failed) AS last_status,
+       arg_max(error, (fetched_at, payload_id)) FILTER (WHERE failed) AS last_error
+FROM f GROUP BY 1, 2 HAVING count(*) FILTER (WHERE failed) > 0
+"""
+
+# Exact distinct site-hours per country; the query itself may approximate large groups.
+EXACT_SITE_HOURS_SQL = f"""
+SELECT lower(pays) AS pays, count(*) AS n_rows, count(DISTINCT (ville, date)) AS n_site_hours
+FROM ({_SPLIT}) WHERE k_ok GROUP BY 1
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS n_missing, count(*) AS n_rows, "
+     f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS share FROM daily_series" for c in ["date", "pays", "ville"]]
+    + [f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL OR {_isnan(c)}), count(*), "
+       f"count(*) FILTER (WHERE {c} IS NULL OR {_isnan(c)}) / count(*) FROM daily_series" for c in _DAILY.split(", ")])
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH long AS (
+  UNPIVOT (SELECT pays, ville, {_DAILY} FROM daily_series) ON {_DAILY} INTO NAME measure VALUE value),
+v AS (SELECT pays, ville, measure, CASE WHEN {_isnan('value')} THEN NULL ELSE value END AS x FROM long)
+SELECT pays, ville, measure, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM v GROUP BY 1, 2, 3
+"""
+
+DESCRIBE_CATEGORICAL_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{c}' AS "column", sum(cnt) AS n, count(*) AS n_distinct,
+       arg_min(v, (-cnt, encode(v))) AS top, max(cnt) AS freq
+FROM (SELECT {c} AS v, count(*) AS cnt FROM hourly_raw WHERE {c} IS NOT NULL GROUP BY 1))"""
+    for c in ["date", "ville", "pays"])
+
+HISTOGRAM_SQL = f"""
+WITH long AS (
+  UNPIVOT (SELECT {_DAILY} FROM daily_series) ON {_DAILY} INTO NAME measure VALUE value),
+v AS (SELECT measure, value FROM long WHERE value IS NOT NULL AND NOT {_isnan('value')}),
+r AS (SELECT measure, min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 50 AS width
+      FROM v GROUP BY 1),
+c AS (SELECT v.measure, CASE WHEN r.width > 0 THEN least(50, greatest(1, CAST(floor((v.value - r.lo) / r.width) AS INT) + 1))
+                             ELSE 1 END AS bin, count(*) AS cnt
+      FROM v JOIN r USING (measure) GROUP BY 1, 2),
+g AS (SELECT measure, lo, width, unnest(range(1, 51)) AS bin FROM r)
+SELECT g.measure, CAST(g.bin AS INT) AS bin, g.lo + (g.bin - 1) * g.width AS bin_lo,
+       g.lo + (g.bin - 1) * g.width + g.width AS bin_hi, coalesce(c.cnt, 0) AS count
+FROM g LEFT JOIN c USING (measure, bin)
+"""
+
+_PAIRS = [(a, b) for i, a in enumerate(_DAILY.split(", ")) for b in _DAILY.split(", ")]
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS a, '{b}' AS b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0
+            THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r
+FROM daily_series WHERE {a} IS NOT NULL AND NOT {_isnan(a)} AND {b} IS NOT NULL AND NOT {_isnan(b)}"""
+    for a, b in _PAIRS)
+
+MONTHLY_MEANS_SQL = f"""
+WITH m AS (
+  SELECT pays, ville, last_day(date) AS month_end,
+         avg(CASE WHEN NOT {_isnan('temperature_humide')} THEN temperature_humide END) AS temperature_humide,
+         avg(CASE WHEN NOT {_isnan('temperature_air')} THEN temperature_air END) AS temperature_air,
+         avg(CASE WHEN NOT {_isnan('humidite_specifique')} THEN humidite_specifique END) AS humidite_specifique,
+         avg(CASE WHEN NOT {_isnan('temperature_point_rosee')} THEN temperature_point_rosee END) AS temperature_point_rosee,
+         avg(CASE WHEN NOT {_isnan('humidite_relative')} THEN humidite_relative END) AS humidite_relative
+  FROM daily_series GROUP BY 1, 2, 3),
+s AS (SELECT pays, ville, date_trunc('month', min(date)) AS a, date_trunc('month', max(date)) AS b
+      FROM daily_series GROUP BY 1, 2),
+months AS (SELECT pays, ville, last_day(CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM s)
+SELECT months.pays, months.ville, months.month_end, temperature_humide, temperature_air, humidite_specifique,
+       temperature_point_rosee, humidite_relative
+FROM months LEFT JOIN m USING (pays, ville, month_end)
+"""
+
+JOINT_DENSITY_SQL = f"""
+WITH v AS (SELECT temperature_air AS x, humidite_relative AS y FROM daily_series
+           WHERE x IS NOT NULL AND NOT {_isnan('x')} AND y IS NOT NULL AND NOT {_isnan('y')}),
+r AS (SELECT min(x) AS xlo, (max(x) - min(x)) / 50 AS xw, min(y) AS ylo, (max(y) - min(y)) / 50 AS yw FROM v),
+b AS (SELECT CASE WHEN xw > 0 THEN least(50, greatest(1, CAST(floor((x - xlo) / xw) AS INT) + 1)) ELSE 1 END AS x_bin,
+             CASE WHEN yw > 0 THEN least(50, greatest(1, CAST(floor((y - ylo) / yw) AS INT) + 1)) ELSE 1 END AS y_bin
+      FROM v, r)
+SELECT x_bin, y_bin, xlo + (x_bin - 1) * xw AS x_lo, xlo + (x_bin - 1) * xw + xw AS x_hi,
+       ylo + (y_bin - 1) * yw AS y_lo, ylo + (y_bin - 1) * yw + yw AS y_hi, count(*) AS count
+FROM b, r GROUP BY x_bin, y_bin, xlo, xw, ylo, yw
+"""
+
+HUMIDITY_FEATURES_SQL = f"""
+SELECT pays, ville, date, humidite_relative, direction_vent, temperature_humide, pression, vitesse_vent,
+       intensite_vent, composante_est_ouest_vent, precipitations_corrigees,
+       CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, CAST(day(date) AS INT) AS day,
+       CAST(isodow(date) - 1 AS INT) AS day_of_week, CAST(dayofyear(date) AS INT) AS day_of_year,
+       isodow(date) >= 6 AS is_weekend
+FROM daily_series
+WHERE date IS NOT NULL AND pays IS NOT NULL AND ville IS NOT NULL
+  AND NOT (direction_vent IS NULL OR {_isnan('direction_vent')} OR temperature_humide IS NULL OR {_isnan('temperature_humide')}
+   OR pression IS NULL OR {_isnan('pression')} OR humidite_specifique IS NULL OR {_isnan('humidite_specifique')}
+   OR temperature_point_rosee IS NULL OR {_isnan('temperature_point_rosee')} OR vitesse_vent IS NULL OR {_isnan('vitesse_vent')}
+   OR intensite_vent IS NULL OR {_isnan('intensite_vent')} OR temperature_air IS NULL OR {_isnan('temperature_air')}
+   OR humidite_relative IS NULL OR {_isnan('humidite_relative')}
+   OR composante_est_ouest_vent IS NULL OR {_isnan('composante_est_ouest_vent')}
+   OR precipitations_corrigees IS NULL OR {_isnan('precipitations_corrigees')})
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT 'pays' AS "column", pays AS value, CAST(dense_rank() OVER (ORDER BY encode(pays)) - 1 AS INT) AS code
+FROM (SELECT DISTINCT pays FROM daily_series WHERE pays IS NOT NULL)
+UNION ALL
+SELECT 'ville', ville, CAST(dense_rank() OVER (ORDER BY encode(ville)) - 1 AS INT)
+FROM (SELECT DISTINCT ville FROM daily_series WHERE ville IS NOT NULL)
+"""
+
+FILTER_INTO_TABLE_SQL = """
+SELECT * FROM meteo_data WHERE temperature_air >= 40 OR precipitations_corrigees >= 50
+"""
+
+DELETE_BY_KEY_SQL = """
+SELECT * FROM meteo_data m
+WHERE NOT EXISTS (SELECT 1 FROM meteo_data k WHERE k.temperature_air = -999
+                  AND lower(k.pays) = lower(m.pays) AND k.ville = m.ville AND k.date = m.date)
+"""
+
+UNIQUE_MATCH_LOOKUP_SQL = f"""
+WITH lk AS (
+  SELECT lower(pays) AS pl, ville, date, heure, arg_max(id, id) AS stored_id,
+         arg_max(temperature_air, id) AS stored_temperature_air
+  FROM meteo_data GROUP BY 1, 2, 3, 4)
+SELECT h.date AS time_key, h.ville, h.pays, h.k_date AS date, h.k_heure AS heure, h.T2M, h.ingested_at,
+       lk.stored_id, lk.stored_temperature_air
+FROM ({_SPLIT}) h LEFT JOIN lk
+  ON lower(h.pays) = lk.pl AND h.ville = lk.ville AND h.k_date = lk.date AND h.k_heure = lk.heure
+"""
+
+INSERT_MISSING_SQL = f"""
+WITH c AS ({_CLEAN}),
+best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, lower(pays) AS pl,
+           row_number() OVER (PARTITION BY lower(pays), ville, date, heure ORDER BY {_STORED}, pays) AS rn
+    FROM c) WHERE rn = 1),
+new AS (
+  SELECT * FROM best WHERE NOT EXISTS (
+    SELECT 1 FROM meteo_data m WHERE lower(m.pays) = best.pl AND m.ville = best.ville
+      AND m.date = best.date AND m.heure = best.heure))
+SELECT (SELECT coalesce(max(id), 0) FROM meteo_data)
+         + row_number() OVER (ORDER BY date, heure, pays, ville) AS id,
+       ville, pays, {_STORED}, date, heure
+FROM new
+"""
+
+ASSIGN_IDS_SQL = f"""
+SELECT (SELECT coalesce(max(id), 0) FROM meteo_data)
+         + row_number() OVER (ORDER BY date, heure, pays, ville, {_STORED}) AS id,
+       ville, pays, {_STORED}, date, heure
+FROM ({_CLEAN})
+"""
+
+STANDARDIZE_SQL = f"""
+WITH f AS ({HUMIDITY_FEATURES_SQL}),
+s AS (SELECT {', '.join(f'avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}' for c in
+      ['humidite_relative', 'direction_vent', 'temperature_humide', 'pression', 'vitesse_vent', 'intensite_vent',
+       'composante_est_ouest_vent', 'precipitations_corrigees'])} FROM f)
+SELECT pays, ville, date,
+  {', '.join(f'CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0 END AS {c}' for c in
+  ['humidite_relative', 'direction_vent', 'temperature_humide', 'pression', 'vitesse_vent', 'intensite_vent',
+   'composante_est_ouest_vent', 'precipitations_corrigees'])},
+  year, month, day, day_of_week, day_of_year, is_weekend
+FROM f, s
+"""
+
+DERIVE_PERIODS_SQL = """
+WITH b AS (
+  SELECT request_id, start_date AS s, end_date AS e FROM archive_requests),
+w AS (
+  SELECT *, (year(e) * 12 + month(e)) - (year(s) * 12 + month(s)) AS crossed,
+            (year(s) * 12 + month(s)) - (year(e) * 12 + month(e)) AS back
+  FROM b)
+SELECT request_id, CAST(date_trunc('month', s) AS DATE) AS start_month, last_day(e) AS end_month_last,
+       CAST(e - s + 1 AS INT) AS n_days, s <= e AS in_order, CAST(crossed AS INT) AS months_crossed,
+       CAST(CASE WHEN s <= e THEN crossed - CASE WHEN CAST(s + to_months(crossed) AS DATE) > e THEN 1 ELSE 0 END
+                 ELSE -(back - CASE WHEN CAST(e + to_months(back) AS DATE) > s THEN 1 ELSE 0 END) END AS INT)
+         AS whole_months
+FROM w
+"""
+
+ARCHIVE_DAILY_FLATTEN_SQL = """
+SELECT request_id, CAST(i AS INT) AS pos, pays, ville, latitude, longitude,
+       CAST(try_strptime(daily.time[i], '%Y-%m-%d') AS DATE) AS day,
+       daily.temperature_2m_max[i] AS temperature_2m_max, daily.temperature_2m_min[i] AS temperature_2m_min,
+       daily.precipitation_sum[i] AS precipitation_sum, daily.windspeed_10m_max[i] AS windspeed_10m_max,
+       daily.windgusts_10m_max[i] AS windgusts_10m_max,
+       daily.winddirection_10m_dominant[i] AS winddirection_10m_dominant,
+       daily.shortwave_radiation_sum[i] AS shortwave_radiation_sum,
+       daily.et0_fao_evapotranspiration[i] AS et0_fao_evapotranspiration,
+       daily.cloudcover_max[i] AS cloudcover_max, daily.weathercode[i] AS weathercode
+FROM (SELECT *, unnest(generate_series(1, len(daily.time))) AS i FROM archive_requests
+      WHERE daily IS NOT NULL AND daily.time IS NOT NULL)
+"""
+
+RECODE_WEATHER_CODES_SQL = f"""
+WITH d AS ({ARCHIVE_DAILY_FLATTEN_SQL}),
+c AS (SELECT DISTINCT ON (code) code, label_en, true AS hit FROM weather_codes)
+SELECT d.request_id, d.pos, d.day, d.weathercode, CASE WHEN c.hit THEN c.label_en ELSE 'unknown' END AS label
+FROM d LEFT JOIN c ON d.weathercode IS NOT DISTINCT FROM c.code
+"""
+
+POWER_HOURLY_FLATTEN_SQL = f"""
+SELECT payload_id, k AS date, ville, pays,
+       {', '.join(f"properties.parameter['{c}'][k] AS {c}" for c in ['T2M', 'RH2M', 'T2MWET'])},
+       coalesce(properties.parameter['PRECTOTCORR'], properties.parameter['PRECTOT'])[k] AS PRECTOTCORR,
+       {', '.join(f"properties.parameter['{c}'][k] AS {c}" for c in
+                  ['WS10M', 'WD10M', 'T2MDEW', 'V10M', 'PS', 'QV2M', 'U10M'])}
+FROM (SELECT *, unnest(map_keys(properties.parameter['T2M'])) AS k FROM power_payloads
+      WHERE grain = 'hourly' AND properties IS NOT NULL)
+"""
+
+TABLE_PROFILE_COUNTS_SQL = """
+SELECT count(*) AS n_rows FROM daily_series
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "split_date_hour": SPLIT_DATE_HOUR_SQL,
+    "drop_incomplete": DROP_INCOMPLETE_SQL,
+    "filter_valid_range": FILTER_VALID_RANGE_SQL,
+    "clean_observations": CLEAN_OBSERVATIONS_SQL,
+    "conform_schema": CONFORM_SCHEMA_SQL,
+    "revised_readings": REVISED_READINGS_SQL,
+    "drop_duplicates": DROP_DUPLICATES_SQL,
+    "climate_by_city_month": CLIMATE_BY_CITY_MONTH_SQL,
+    "climate_cube": CLIMATE_CUBE_SQL,
+    "daily_from_hourly": DAILY_FROM_HOURLY_SQL,
+    "dim_time": DIM_TIME_SQL,
+    "preview": PREVIEW_SQL,
+    "missing_hours_by_site_day": MISSING_HOURS_BY_SITE_DAY_SQL,
+    "ingestion_lag_by_site": INGESTION_LAG_BY_SITE_SQL,
+    "sites_without_readings": SITES_WITHOUT_READINGS_SQL,
+    "fetch_failures_by_site": FETCH_FAILURES_BY_SITE_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "describe_categorical": DESCRIBE_CATEGORICAL_SQL,
+    "histogram": HISTOGRAM_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "monthly_means": MONTHLY_MEANS_SQL,
+    "joint_density": JOINT_DENSITY_SQL,
+    "humidity_features": HUMIDITY_FEATURES_SQL,
+    "label_encode": LABEL_ENCODE_SQL,
+    "filter_into_table": FILTER_INTO_TABLE_SQL,
+    "delete_by_key": DELETE_BY_KEY_SQL,
+    "unique_match_lookup": UNIQUE_MATCH_LOOKUP_SQL,
+    "insert_missing": INSERT_MISSING_SQL,
+    "assign_ids": ASSIGN_IDS_SQL,
+    "standardize": STANDARDIZE_SQL,
+    "derive_periods": DERIVE_PERIODS_SQL,
+    "archive_daily_flatten": ARCHIVE_DAILY_FLATTEN_SQL,
+    "recode_weather_codes": RECODE_WEATHER_CODES_SQL,
+    "power_hourly_flatten": POWER_HOURLY_FLATTEN_SQL,
+}

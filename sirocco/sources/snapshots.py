@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirocco.functions.text import match_key
+from sirocco.functions.text import with_match_key
 
 SNAPSHOT_SCHEMA = (
     "coord struct<lon: double, lat: double>, "
@@ -54,7 +54,7 @@ def current_weather_flatten(snapshots: DataFrame) -> DataFrame:
 
 def site_keys(sites: DataFrame) -> DataFrame:
     """Catalogue sites by normalised city key: candidates per key and the site when unique."""
-    return (sites.select(match_key(F.col("ville")).alias("_key"), "site_id")
+    return (with_match_key(sites.select("ville", "site_id"), "ville", "_key")
             .groupBy("_key").agg(F.count(F.lit(1)).cast("int").alias("n_candidates"),
                                  F.min("site_id").alias("_sid"))
             .select("_key", "n_candidates",
@@ -63,7 +63,7 @@ def site_keys(sites: DataFrame) -> DataFrame:
 
 def snapshot_site_match(snapshots: DataFrame, sites: DataFrame) -> DataFrame:
     """Match each message to the one catalogue site whose city has the same normalised name."""
-    keyed = snapshots.select("snapshot_id", match_key(F.col("query_city")).alias("query_key"))
+    keyed = with_match_key(snapshots.select("snapshot_id", "query_city"), "query_city", "query_key")
     j = keyed.join(site_keys(sites), keyed["query_key"] == F.col("_key"), "left")
     return j.select("snapshot_id", "query_key",
                     F.coalesce(F.col("n_candidates"), F.lit(0)).cast("int").alias("n_candidates"),

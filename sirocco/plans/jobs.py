@@ -110,14 +110,18 @@ def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataF
     run appended.
     """
     landing, appended = f"{out}/landing", f"{out}/meteo_data"
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     chosen = payloads.filter((F.col("grain") == "hourly") & (F.col("http_status") == 200))
     if as_of is not None:
         chosen = chosen.filter(F.col("fetched_at") < F.lit(as_of))
     power.land_raw_payloads(chosen, landing)
     landed = power.read_landed_payloads(spark, landing)
     landed = landed.join(chosen.select("payload_id"), "payload_id", "left_semi")
-    rows = power.hourly_from_payloads(landed, None)
-    tagged = clean.quarantine_rows(rows, sites)
+    rows = power.hourly_from_payloads(landed, None).drop("payload_id")
+    # Parse and tag once; every later step reads the staged rows instead of re-parsing the payloads.
+    staged = f"{out}/staged/run={run_id}"
+    clean.quarantine_rows(rows, sites).write.mode("errorifexists").parquet(staged)
+    tagged = spark.read.parquet(staged)
     tagged.filter(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
     accepted = tagged.filter(F.col("error_code").isNull())
     cat = sites.select(F.lower("pays").alias("_pl"), F.col("ville").alias("_v"),
@@ -126,12 +130,12 @@ def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataF
              .select("date", "ville", F.col("_cat_pays").alias("pays"), *RAW_CODES))
     current = read_store(spark, stored, appended)
     new = tables.insert_missing(current, clean.clean_observations(named))
-    batch = f"{appended}/batch={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    batch = f"{appended}/batch={run_id}"
     new.write.mode("errorifexists").parquet(batch)
     inserted = spark.read.parquet(batch)
     counts = tagged.groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
     counts.unionByName(inserted.agg(F.count(F.lit(1)).alias("n")).select(F.lit("INSERTED").alias("error_code"), "n")
-                       ).write.mode("append").parquet(f"{out}/audit")
+                       ).withColumn("run", F.lit(run_id)).write.mode("append").parquet(f"{out}/audit")
     return inserted.select(*STORED_COLUMNS)
 
 

@@ -156,16 +156,21 @@ def normalize_timestamps(spark, base):
 
 
 def station_text_load(spark, base):
-    """Accepted station readings; rejected lines and counts written beside them."""
-    accepted, rejected = station_text.station_text_load(_t(spark, base, "station_text_feed"),
-                                                        _t(spark, base, "weather_sites"))
+    """Accepted station readings; rejected lines and counts written beside them.
+
+    Lines are parsed once into a staging table partitioned by outcome; the
+    accepted and rejected tables are its two partitions.
+    """
     out = work_dir(spark, "station-text")
-    accepted.write.mode("overwrite").parquet(out + "/accepted")
-    rejected.write.mode("overwrite").parquet(out + "/rejected")
-    a, r = spark.read.parquet(out + "/accepted"), spark.read.parquet(out + "/rejected")
-    a.agg(F.count(F.lit(1)).alias("accepted")).crossJoin(r.agg(F.count(F.lit(1)).alias("rejected"))) \
-        .write.mode("overwrite").parquet(out + "/counts")
-    return a
+    tagged = station_text.tag_station_lines(_t(spark, base, "station_text_feed"), _t(spark, base, "weather_sites"))
+    outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
+    tagged.withColumn("outcome", outcome).drop("accepted").write.mode("overwrite").partitionBy("outcome").parquet(
+        out + "/lines")
+    lines = spark.read.parquet(out + "/lines")
+    lines.filter(F.col("outcome") == "rejected").select(*station_text.REJECT_COLUMNS).write.mode(
+        "overwrite").parquet(out + "/rejected")
+    lines.groupBy("outcome").count().write.mode("overwrite").parquet(out + "/counts")
+    return lines.filter(F.col("outcome") == "accepted").select(*station_text.ACCEPTED_COLUMNS)
 
 
 def xml_flatten(spark, base):

@@ -135,8 +135,13 @@ def normalize_timestamps(feed: DataFrame, text: str = "observed_text", zone: str
     return feed.select("line_id", ts.alias("observed_at")).withColumn("ok", F.col("observed_at").isNotNull())
 
 
-def station_text_load(feed: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed readings tied to catalogue sites, and the rejected lines with their first failed check.
+ACCEPTED_COLUMNS = ["line_id", "site_id", "observed_at", "temp_c", "pressure_hpa", "precip_mm", "manual",
+                    "tags", "remark"]
+REJECT_COLUMNS = ["line_id", "station", "observed_text", "failed_check", "bad_columns"]
+
+
+def tag_station_lines(feed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every line parsed and matched, with its first failed check (SITE, TIME or a column) and a flag.
 
     Station names are matched once per distinct name (a small table joined
     back); times and numbers are parsed in the same projection.
@@ -153,9 +158,11 @@ def station_text_load(feed: DataFrame, sites: DataFrame) -> tuple[DataFrame, Dat
     check = (F.when(F.col("site_id").isNull(), F.lit("SITE"))
              .when(F.col("observed_at").isNull(), F.lit("TIME"))
              .when(F.size("bad_columns") > 0, F.col("bad_columns")[0]))
-    tagged = rows.withColumn("failed_check", check)
-    accepted = tagged.filter(F.col("failed_check").isNull()).select(
-        "line_id", "site_id", "observed_at", "temp_c", "pressure_hpa", "precip_mm", "manual", "tags", "remark")
-    rejected = tagged.filter(F.col("failed_check").isNotNull()).select(
-        "line_id", "station", "observed_text", "failed_check", "bad_columns")
-    return accepted, rejected
+    return rows.withColumn("failed_check", check).withColumn("accepted", F.col("failed_check").isNull())
+
+
+def station_text_load(feed: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed readings tied to catalogue sites, rejected lines with their first failed check)."""
+    tagged = tag_station_lines(feed, sites)
+    return (tagged.filter("accepted").select(*ACCEPTED_COLUMNS),
+            tagged.filter(~F.col("accepted")).select(*REJECT_COLUMNS))

@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def max_before(df: DataFrame, order: Sequence[str], value: str, prior=None, out: str = "_max_before",
+def max_before(df: DataFrame, arrival: str, value: str, prior=None, out: str = "_max_before",
                partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = the largest ``value`` among rows strictly earlier in ``order``.
+    """Add ``out`` = the largest ``value`` among rows that arrived strictly before each row.
 
-    ``prior`` is the largest value of earlier batches (None for the first).
-    Rows equal in ``order`` see each other in an arbitrary but fixed order.
+    ``arrival`` is a timestamp; rows arriving at the same instant do not see
+    each other. ``prior`` is the largest value of earlier batches (None for
+    the first). Range partitioning keeps equal arrival times in one partition,
+    so every earlier partition holds only strictly earlier rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [F.col(c) for c in order]
-    tagged = (df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+    t = F.unix_micros(F.col(arrival))
+    tagged = (df.withColumn("_t", t).repartitionByRange(n, "_t")
               .withColumn("_part", F.spark_partition_id()))
-    w = Window.partitionBy("_part").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("_part").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_within", F.max(value).over(w))
     part_max = tagged.groupBy("_part").agg(F.max(value).alias("_pm"))
     earlier = part_max.select("_part", F.max("_pm").over(
@@ -37,5 +39,4 @@ def max_before(df: DataFrame, order: Sequence[str], value: str, prior=None, out:
     cands = [F.col("_within"), F.col("_earlier")]
     if prior is not None:
         cands.append(F.lit(prior))
-    best = F.greatest(*cands) if len(cands) > 1 else cands[0]
-    return j.withColumn(out, best).drop("_part", "_within", "_earlier")
+    return j.withColumn(out, F.greatest(*cands)).drop("_part", "_within", "_earlier", "_t")

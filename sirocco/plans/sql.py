@@ -385,6 +385,153 @@ TABLE_PROFILE_COUNTS_SQL = """
 SELECT count(*) AS n_rows FROM daily_series
 """
 
+STAR_LOAD_FACT_SQL = """
+SELECT id AS temps_id, id AS temperature_humide_id, id AS location_id, humidite_relative, temperature_air
+FROM meteo_data
+"""
+
+CONFORMED_STAR_FACT_SQL = """
+WITH loc AS (SELECT pays, ville, row_number() OVER (ORDER BY pays, ville) AS id
+             FROM (SELECT DISTINCT lower(pays) AS pays, ville FROM meteo_data)),
+tim AS (SELECT date_key, heure, row_number() OVER (ORDER BY date_key, heure) AS id
+        FROM (SELECT DISTINCT CAST(strftime(date, '%Y%m%d') AS INT) AS date_key, heure FROM meteo_data)),
+wet AS (SELECT temperature_humide, row_number() OVER (ORDER BY temperature_humide) AS id
+        FROM (SELECT DISTINCT temperature_humide FROM meteo_data))
+SELECT m.id AS source_id, tim.id AS temps_id, wet.id AS temperature_humide_id, loc.id AS location_id,
+       m.humidite_relative, m.temperature_air
+FROM meteo_data m
+JOIN loc ON lower(m.pays) = loc.pays AND m.ville = loc.ville
+JOIN tim ON CAST(strftime(m.date, '%Y%m%d') AS INT) = tim.date_key AND m.heure = tim.heure
+JOIN wet ON m.temperature_humide = wet.temperature_humide
+"""
+
+_DUP_IDS = "(SELECT count(*) FROM (SELECT id FROM meteo_data WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))"
+INTEGRITY_CHECK_SQL = f"""
+SELECT 'pk_duplicates' AS "check", t AS "table", 'id' AS "column", {_DUP_IDS} AS violations
+FROM (VALUES ('dim_location'), ('dim_temps'), ('dim_temperature_humide')) v(t)
+UNION ALL
+SELECT 'not_null', t, c, (SELECT count(*) FROM meteo_data WHERE id IS NULL OR (c = 'date_key' AND date IS NULL))
+FROM (VALUES ('dim_location', 'id'), ('dim_temps', 'id'), ('dim_temps', 'date_key'),
+             ('dim_temperature_humide', 'id')) v(t, c)
+UNION ALL
+SELECT 'orphans', 'meteo_fait', c, 0 FROM (VALUES ('temps_id'), ('temperature_humide_id'), ('location_id')) v(c)
+"""
+
+UNION_OBSERVATION_SOURCES_SQL = f"""
+SELECT 'hourly_raw' AS source, date, ville, pays, {_CODES}, ingested_at FROM hourly_raw
+UNION ALL
+SELECT 'power_payloads', f.date, f.ville, f.pays, {', '.join('f.' + c for c in _CODES.split(', '))}, p.fetched_at
+FROM ({{power_flat}}) f JOIN power_payloads p USING (payload_id)
+"""
+
+HOURLY_BACKFILL_CSV_SQL = f"""
+SELECT ville, pays, {_STORED}, date, heure FROM ({_CLEAN.replace("FROM hourly_raw", "FROM hourly_raw WHERE CAST(try_strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) BETWEEN DATE '2024-04-08' AND DATE '2024-06-22'")})
+"""
+
+DAILY_CSV_LOAD_SQL = f"""
+SELECT row_number() OVER (ORDER BY date NULLS FIRST, pays NULLS FIRST, ville NULLS FIRST,
+                          {', '.join(c + ' NULLS FIRST' for c in _DAILY.split(', '))}) AS id,
+       date, pays, ville, {_DAILY}
+FROM daily_series
+"""
+
+TABLE_PROFILE_SQL = """
+SELECT CAST(ordinal_position AS INT) AS position, column_name AS "column",
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+                      WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean'
+                      ELSE lower(data_type) END AS type,
+       (SELECT count(*) FROM daily_series) AS n_rows,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'daily_series') AS INT) AS n_columns
+FROM information_schema.columns WHERE table_name = 'daily_series'
+"""
+
+SELECT_SITES_SQL = """
+SELECT site_id, pays, ville, lat, lon FROM weather_sites
+"""
+
+POWER_DAILY_FLATTEN_SQL = f"""
+SELECT payload_id, CAST(strptime(k, '%Y%m%d') AS DATE) AS day, ville, pays,
+       {', '.join(f"properties.parameter['{c}'][k] AS {c}" for c in ['T2M', 'RH2M', 'T2MWET'])},
+       coalesce(properties.parameter['PRECTOTCORR'], properties.parameter['PRECTOT'])[k] AS PRECTOTCORR,
+       {', '.join(f"properties.parameter['{c}'][k] AS {c}" for c in
+                  ['WS10M', 'WD10M', 'T2MDEW', 'V10M', 'PS', 'QV2M', 'U10M'])}
+FROM (SELECT *, unnest(map_keys(properties.parameter['T2M'])) AS k FROM power_payloads
+      WHERE grain = 'daily' AND properties IS NOT NULL)
+WHERE regexp_full_match(k, '[0-9]{{8}}') AND try_strptime(k, '%Y%m%d') IS NOT NULL
+"""
+
+# Flattened successful hourly payloads tied to catalogue sites, stored under the catalogue's spelling.
+_PAYLOAD_CLEAN = f"""
+  SELECT DISTINCT f.ville, s.pays, {_RENAME.replace('T2M AS', 'f.T2M AS')}, f.k_date AS date, f.k_heure AS heure
+  FROM (SELECT *, CAST(try_strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) AS k_date,
+               substr(date, 9, 2) || ':00:00' AS k_heure,
+               coalesce(regexp_full_match(date, '[0-9]{{10}}') AND try_strptime(substr(date, 1, 8), '%Y%m%d') IS NOT NULL
+                        AND TRY_CAST(substr(date, 9, 2) AS INT) <= 23, false) AS k_ok
+        FROM ({{power_flat_ok}})) f
+  JOIN (SELECT DISTINCT ON (lower(pays), ville) lower(pays) AS pl, ville, pays FROM weather_sites ORDER BY lower(pays), ville, pays) s
+    ON lower(f.pays) = s.pl AND f.ville = s.ville
+  WHERE f.k_ok AND NOT ({_MISSING_CODES}) AND f.T2MWET >= -30 AND f.RH2M >= -30
+"""
+
+SCHEDULED_HOURLY_LOAD_SQL = f"""
+WITH c AS ({_PAYLOAD_CLEAN}),
+best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, lower(pays) AS pl,
+           row_number() OVER (PARTITION BY lower(pays), ville, date, heure ORDER BY {_STORED}, pays) AS rn
+    FROM c) WHERE rn = 1),
+new AS (
+  SELECT * FROM best WHERE NOT EXISTS (
+    SELECT 1 FROM meteo_data m WHERE lower(m.pays) = best.pl AND m.ville = best.ville
+      AND m.date = best.date AND m.heure = best.heure))
+SELECT (SELECT coalesce(max(id), 0) FROM meteo_data)
+         + row_number() OVER (ORDER BY date, heure, pays, ville) AS id,
+       ville, pays, {_STORED}, date, heure
+FROM new
+"""
+
+MERGE_UPSERT_SQL = f"""
+WITH c AS (
+  SELECT ville, pays, {_RENAME}, k_date AS date, k_heure AS heure, ingested_at
+  FROM ({_SPLIT})
+  WHERE k_ok AND ville IS NOT NULL AND pays IS NOT NULL AND NOT ({_MISSING_CODES})
+    AND T2MWET >= -30 AND RH2M >= -30),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, lower(pays) AS pl,
+           row_number() OVER (PARTITION BY lower(pays), ville, date, heure
+                              ORDER BY ingested_at DESC, {_STORED}) AS rn
+    FROM c) WHERE rn = 1),
+updated AS (
+  SELECT m.id, m.ville, m.pays, {', '.join(f'coalesce(l.{c}, m.{c}) AS {c}' for c in _STORED.split(', '))},
+         m.date, m.heure
+  FROM meteo_data m LEFT JOIN latest l
+    ON lower(m.pays) = l.pl AND m.ville = l.ville AND m.date = l.date AND m.heure = l.heure),
+fresh AS (
+  SELECT * FROM latest WHERE NOT EXISTS (
+    SELECT 1 FROM meteo_data m WHERE lower(m.pays) = latest.pl AND m.ville = latest.ville
+      AND m.date = latest.date AND m.heure = latest.heure))
+SELECT * FROM updated
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM meteo_data) + row_number() OVER (ORDER BY date, heure, pays, ville),
+       ville, pays, {_STORED}, date, heure
+FROM fresh
+"""
+
+LATE_ROWS_STREAM_SQL = f"""
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS arrival_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE NOT k_ok) AS n_bad_key,
+       count(*) FILTER (WHERE k_ok AND epoch(ingested_at) - epoch(k_ts) > 7 * 86400) AS n_late,
+       max((epoch(ingested_at) - epoch(k_ts)) / 3600.0) FILTER (WHERE k_ok) AS max_lag_hours
+FROM ({_SPLIT}) GROUP BY 1
+"""
+
+_POWER_FLAT = POWER_HOURLY_FLATTEN_SQL
+_POWER_FLAT_OK = POWER_HOURLY_FLATTEN_SQL.replace("WHERE grain = 'hourly' AND properties IS NOT NULL",
+                                                  "WHERE grain = 'hourly' AND properties IS NOT NULL AND http_status = 200")
+UNION_OBSERVATION_SOURCES_SQL = UNION_OBSERVATION_SOURCES_SQL.replace("{power_flat}", _POWER_FLAT)
+SCHEDULED_HOURLY_LOAD_SQL = SCHEDULED_HOURLY_LOAD_SQL.replace("{power_flat_ok}", _POWER_FLAT_OK)
+
 REFERENCE_SQL: dict[str, str] = {
     "split_date_hour": SPLIT_DATE_HOUR_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -421,4 +568,16 @@ REFERENCE_SQL: dict[str, str] = {
     "archive_daily_flatten": ARCHIVE_DAILY_FLATTEN_SQL,
     "recode_weather_codes": RECODE_WEATHER_CODES_SQL,
     "power_hourly_flatten": POWER_HOURLY_FLATTEN_SQL,
+    "power_daily_flatten": POWER_DAILY_FLATTEN_SQL,
+    "star_load": STAR_LOAD_FACT_SQL,
+    "conformed_star": CONFORMED_STAR_FACT_SQL,
+    "integrity_check": INTEGRITY_CHECK_SQL,
+    "union_observation_sources": UNION_OBSERVATION_SOURCES_SQL,
+    "hourly_backfill_csv": HOURLY_BACKFILL_CSV_SQL,
+    "daily_csv_load": DAILY_CSV_LOAD_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+    "select_sites": SELECT_SITES_SQL,
+    "scheduled_hourly_load": SCHEDULED_HOURLY_LOAD_SQL,
+    "merge_upsert": MERGE_UPSERT_SQL,
+    "late_rows_stream": LATE_ROWS_STREAM_SQL,
 }

@@ -526,6 +526,26 @@ SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS arrival_date, count(*) AS n
 FROM ({_SPLIT}) GROUP BY 1
 """
 
+DAILY_ROLLUP_STREAM_SQL = f"""
+WITH v AS (SELECT * FROM ({_SPLIT}) WHERE k_ok),
+mb AS (SELECT *, max(k_ts) OVER (ORDER BY ingested_at RANGE BETWEEN UNBOUNDED PRECEDING
+                                 AND INTERVAL 1 MICROSECOND PRECEDING) AS mb FROM v),
+fresh AS (
+  SELECT * FROM mb
+  WHERE NOT (mb IS NOT NULL AND timezone('UTC', CAST(k_date AS TIMESTAMP) + INTERVAL 1 DAY) < mb - INTERVAL 7 DAY)
+    AND ville IS NOT NULL AND pays IS NOT NULL AND NOT ({_MISSING_CODES}) AND T2MWET >= -30 AND RH2M >= -30),
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(pays), ville, k_date, k_heure
+                                 ORDER BY ingested_at, T2M, PS, WS10M, QV2M, T2MDEW, U10M, V10M, RH2M, WD10M,
+                                          T2MWET, PRECTOTCORR) AS rn
+    FROM fresh) WHERE rn = 1)
+SELECT lower(pays) AS pays, ville, k_date AS date, count(*) AS n_hours,
+       min(T2M) FILTER (WHERE T2M >= -30) AS t_min, max(T2M) FILTER (WHERE T2M >= -30) AS t_max,
+       avg(T2M) FILTER (WHERE T2M >= -30) AS t_mean, avg(RH2M) AS rh_mean, sum(PRECTOTCORR) AS precip_total
+FROM first GROUP BY 1, 2, 3
+"""
+
 _POWER_FLAT = POWER_HOURLY_FLATTEN_SQL
 _POWER_FLAT_OK = POWER_HOURLY_FLATTEN_SQL.replace("WHERE grain = 'hourly' AND properties IS NOT NULL",
                                                   "WHERE grain = 'hourly' AND properties IS NOT NULL AND http_status = 200")
@@ -580,4 +600,5 @@ REFERENCE_SQL: dict[str, str] = {
     "scheduled_hourly_load": SCHEDULED_HOURLY_LOAD_SQL,
     "merge_upsert": MERGE_UPSERT_SQL,
     "late_rows_stream": LATE_ROWS_STREAM_SQL,
+    "daily_rollup_stream": DAILY_ROLLUP_STREAM_SQL,
 }

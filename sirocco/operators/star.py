@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Month and weekday names for the time dimension, January..December and Monday..Sunday.
@@ -102,11 +102,11 @@ def fact_lookup_join(obs: DataFrame, dims: Mapping[str, DataFrame],
 def dense_ids(members: DataFrame, order: list[str], id_col: str) -> DataFrame:
     """Number distinct members 1, 2, ... in ascending order of ``order``.
 
-    Members are already distinct and few (sites, hours, wet-bulb values), so a
-    global rank over them is cheap; observations never pass through it.
+    Uses the distributed sort-based numbering of :func:`tables.assign_ids`, so
+    no single task ever holds all members, however large the catalogue grows.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return members.withColumn(id_col, F.row_number().over(w).cast("long"))
+    from sirocco.operators.tables import assign_ids
+    return assign_ids(members, order, start=1, id_col=id_col)
 
 
 def conformed_dimensions(obs: DataFrame, locale: str = "en") -> dict[str, DataFrame]:

@@ -82,7 +82,8 @@ def insert_missing(stored: DataFrame, clean: DataFrame) -> DataFrame:
     Per new site-hour the candidate smallest by the measures is kept; ids
     continue after the largest stored id in order of date, heure, pays, ville.
     """
-    best = smallest_per_site_hour(clean)
+    # The reduced source feeds the date window, the anti join and the numbering; keep it once.
+    best = smallest_per_site_hour(clean).persist()
     existing = stored_site_hours(_date_window(best, stored))
     new = best.join(existing, SITE_HOUR, "left_anti")
     ordered = assign_ids(new.select(*LOAD_COLUMNS), ["date", "heure", "pays", "ville"],
@@ -106,6 +107,7 @@ def merge_upsert(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataF
     unmatched stored rows are unchanged; unmatched source rows are inserted
     with ids after the largest stored id in order of date, heure, pays, ville.
     """
+    latest = latest.persist()
     src = latest.select(*SITE_HOUR, *[F.col(m).alias("_s_" + m) for m in MEASURES],
                         F.col("pays").alias("_s_pays"))
     tgt = with_site_hour_key(stored)

@@ -546,6 +546,39 @@ SELECT lower(pays) AS pays, ville, k_date AS date, count(*) AS n_hours,
 FROM first GROUP BY 1, 2, 3
 """
 
+def _j(path: str, typ: str) -> str:
+    return f"TRY_CAST(json_extract(jb, '{path}') AS {typ})"
+
+
+def _k(path: str) -> str:
+    return f"TRY_CAST(json_extract(jb, '{path}') AS DOUBLE) - 273.15"
+
+
+def _epoch(path: str) -> str:
+    return f"make_timestamptz(TRY_CAST(json_extract(jb, '{path}') AS BIGINT) * 1000000)"
+
+
+CURRENT_WEATHER_FLATTEN_SQL = f"""
+SELECT snapshot_id, query_city, received_at, ok AS body_ok,
+       {_j('$.id', 'BIGINT')} AS city_id, json_extract_string(jb, '$.name') AS name,
+       json_extract_string(jb, '$.sys.country') AS country,
+       {_j('$.coord.lon', 'DOUBLE')} AS lon, {_j('$.coord.lat', 'DOUBLE')} AS lat,
+       {_epoch('$.dt')} AS observed_at,
+       {_j('$.weather[0].id', 'INT')} AS condition_id,
+       json_extract_string(jb, '$.weather[0].main') AS condition,
+       json_extract_string(jb, '$.weather[0].description') AS description,
+       {_k('$.main.temp')} AS temp_c, {_k('$.main.feels_like')} AS feels_like_c,
+       {_k('$.main.temp_min')} AS temp_min_c, {_k('$.main.temp_max')} AS temp_max_c,
+       {_j('$.main.pressure', 'INT')} AS pressure, {_j('$.main.humidity', 'INT')} AS humidity,
+       {_j('$.visibility', 'INT')} AS visibility, {_j('$.wind.speed', 'DOUBLE')} AS wind_speed,
+       {_j('$.wind.deg', 'INT')} AS wind_deg, {_j('$.clouds.all', 'INT')} AS clouds,
+       {_epoch('$.sys.sunrise')} AS sunrise, {_epoch('$.sys.sunset')} AS sunset,
+       {_j('$.timezone', 'INT')} AS tz_offset_s
+FROM (SELECT *, CASE WHEN ok THEN body END AS jb
+      FROM (SELECT *, coalesce(json_valid(body), false) AS v FROM current_snapshots) x,
+           LATERAL (SELECT v AND json_type(CASE WHEN v THEN body END) = 'OBJECT' AS ok) y)
+"""
+
 _POWER_FLAT = POWER_HOURLY_FLATTEN_SQL
 _POWER_FLAT_OK = POWER_HOURLY_FLATTEN_SQL.replace("WHERE grain = 'hourly' AND properties IS NOT NULL",
                                                   "WHERE grain = 'hourly' AND properties IS NOT NULL AND http_status = 200")
@@ -601,4 +634,5 @@ REFERENCE_SQL: dict[str, str] = {
     "merge_upsert": MERGE_UPSERT_SQL,
     "late_rows_stream": LATE_ROWS_STREAM_SQL,
     "daily_rollup_stream": DAILY_ROLLUP_STREAM_SQL,
+    "current_weather_flatten": CURRENT_WEATHER_FLATTEN_SQL,
 }

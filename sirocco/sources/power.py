@@ -123,6 +123,9 @@ def land_raw_payloads(payloads: DataFrame, landing: str, provider: str = "power"
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+    # Range partitioning keeps a quiet day in one file written by one task and splits a busy day
+    # across several tasks, so no task writes every folder and no day lands on a single task.
+    rows = rows.repartitionByRange("provider", "fetch_date", "payload_id")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("provider", "fetch_date").json(landing))
 

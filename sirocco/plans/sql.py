@@ -94,6 +94,17 @@ LEFT JOIN (SELECT DISTINCT lower(pays) AS pays_l, ville FROM weather_sites) s
   ON lower(h.pays) = s.pays_l AND h.ville = s.ville
 """
 
+# Every raw row with its first failed rule and the message naming it.
+QUARANTINE_ROWS_SQL = f"""
+SELECT *,
+  CASE error_code
+    WHEN 'BAD_KEY' THEN 'invalid time key: ' || coalesce(date, 'null')
+    WHEN 'UNKNOWN_SITE' THEN 'no catalogue site for ' || coalesce(pays, 'null') || '/' || coalesce(ville, 'null')
+    WHEN 'MISSING' THEN 'a measure is null or NaN'
+    WHEN 'OUT_OF_RANGE' THEN 'T2MWET or RH2M below -30' END AS error_message
+FROM ({QUARANTINE_CODES_SQL})
+"""
+
 CLIMATE_BY_CITY_MONTH_SQL = """
 SELECT lower(pays) AS pays, ville, CAST(year(date) AS INT) AS annee, CAST(month(date) AS INT) AS mois,
        count(*) AS n, avg(temperature_air) AS temperature_air_moy,
@@ -586,6 +597,7 @@ UNION_OBSERVATION_SOURCES_SQL = UNION_OBSERVATION_SOURCES_SQL.replace("{power_fl
 SCHEDULED_HOURLY_LOAD_SQL = SCHEDULED_HOURLY_LOAD_SQL.replace("{power_flat_ok}", _POWER_FLAT_OK)
 
 REFERENCE_SQL: dict[str, str] = {
+    "quarantine_rows": QUARANTINE_ROWS_SQL,
     "split_date_hour": SPLIT_DATE_HOUR_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
     "filter_valid_range": FILTER_VALID_RANGE_SQL,

@@ -128,11 +128,12 @@ def quarantine_rows(raw: DataFrame, sites: DataFrame, key: str = "date") -> Data
     pays equal ignoring case), MISSING (a measure null or NaN), OUT_OF_RANGE
     (T2MWET or RH2M below -30). The site check is a left join against the
     distinct catalogue keys, which are unique per (lower(pays), ville), so no
-    row multiplies; the catalogue is small and broadcast.
+    row multiplies. Spark broadcasts the catalogue keys when their measured
+    size allows and shuffles both sides otherwise.
     """
     site_keys = (sites.select(F.lower("pays").alias("_pays_l"), F.col("ville").alias("_ville"))
                  .distinct().withColumn("_known", F.lit(True)))
-    joined = raw.join(F.broadcast(site_keys),
+    joined = raw.join(site_keys,
                       (F.lower(raw["pays"]) == site_keys["_pays_l"]) & (raw["ville"] == site_keys["_ville"]),
                       "left")
     date, _, _ = hourly_key_parts(F.col(key))

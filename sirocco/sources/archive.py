@@ -31,15 +31,15 @@ def recode_weather_codes(days: DataFrame, codes: DataFrame, locale: str = "en",
     """Label each site-day's weather code in ``locale``; unknown codes get ``default_label``.
 
     A null code matches the label row whose code is null; a matched null label
-    stays null. The code table is a fixed list of a few dozen labels, so it is
-    broadcast.
+    stays null. The code table holds one row per code; Spark broadcasts it
+    when its measured size allows and shuffles both sides otherwise.
     """
     if locale not in ("en", "fr"):
         raise ValueError("locale must be 'en' or 'fr'")
     lab = (codes.dropDuplicates(["code"])
            .select(F.col("code").cast("int").alias("_code"), F.col(f"label_{locale}").alias("_label"),
                    F.lit(True).alias("_hit")))
-    j = days.join(F.broadcast(lab), days["weathercode"].eqNullSafe(lab["_code"]), "left")
+    j = days.join(lab, days["weathercode"].eqNullSafe(lab["_code"]), "left")
     label = F.when(F.col("_hit"), F.col("_label")).otherwise(F.lit(default_label))
     return j.select("request_id", "pos", "day", "weathercode", label.alias("label"))
 

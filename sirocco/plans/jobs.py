@@ -115,8 +115,10 @@ def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataF
     if as_of is not None:
         chosen = chosen.filter(F.col("fetched_at") < F.lit(as_of))
     power.land_raw_payloads(chosen, landing)
+    # Joining on the partition columns too lets dynamic partition pruning read only this run's fetch dates.
+    keys = power.landing_rows(chosen).select("provider", "fetch_date", "payload_id")
     landed = power.read_landed_payloads(spark, landing)
-    landed = landed.join(chosen.select("payload_id"), "payload_id", "left_semi")
+    landed = landed.join(keys, ["provider", "fetch_date", "payload_id"], "left_semi")
     rows = power.hourly_from_payloads(landed, None).drop("payload_id")
     # Parse and tag once; every later step reads the staged rows instead of re-parsing the payloads.
     staged = f"{out}/staged/run={run_id}"

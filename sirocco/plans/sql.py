@@ -105,6 +105,36 @@ SELECT *,
 FROM ({QUARANTINE_CODES_SQL})
 """
 
+# Typed values of the text feed's number, flag and list columns, with the names of those that failed.
+CAST_STATION_TEXT_SQL = r"""
+WITH v AS (
+  SELECT line_id, temp_text, pressure_text, precip_text, manual_flag, tags AS tags_text,
+    CASE WHEN regexp_full_match(temp_text, '\s*(-?[0-9]+([.,][0-9]+)?)\s*(°C|°c|C|c)?\s*')
+         THEN TRY_CAST(replace(regexp_extract(temp_text, '(-?[0-9]+([.,][0-9]+)?)', 1), ',', '.') AS DOUBLE)
+    END AS temp_c,
+    CASE WHEN regexp_full_match(trim(pressure_text), '-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?')
+           THEN TRY_CAST(replace(trim(pressure_text), ',', '') AS DOUBLE)
+         WHEN regexp_full_match(trim(pressure_text), '-?[0-9]{1,3}( [0-9]{3})+(,[0-9]+)?')
+           THEN TRY_CAST(replace(replace(trim(pressure_text), ' ', ''), ',', '.') AS DOUBLE)
+         WHEN regexp_full_match(trim(pressure_text), '-?[0-9]+([.,][0-9]+)?')
+           THEN TRY_CAST(replace(trim(pressure_text), ',', '.') AS DOUBLE) END AS pressure_hpa,
+    CASE WHEN regexp_full_match(trim(precip_text), '-?[0-9]+')
+         THEN TRY_CAST(trim(precip_text) AS BIGINT) / 100.0 END AS precip_mm,
+    CASE WHEN lower(trim(manual_flag)) IN ('true', 'y', '1', 'oui') THEN true
+         WHEN lower(trim(manual_flag)) IN ('false', 'n', '0', 'non') THEN false END AS manual,
+    CASE WHEN trim(tags) = '[]' THEN CAST([] AS VARCHAR[])
+         WHEN regexp_full_match(trim(tags), '\[.*\]')
+         THEN string_split(substr(trim(tags), 2, length(trim(tags)) - 2), ',') END AS tags
+  FROM station_text_feed)
+SELECT line_id, temp_c, pressure_hpa, precip_mm, manual, tags,
+  list_filter([CASE WHEN temp_text IS NOT NULL AND temp_c IS NULL THEN 'temp_c' END,
+               CASE WHEN pressure_text IS NOT NULL AND pressure_hpa IS NULL THEN 'pressure_hpa' END,
+               CASE WHEN precip_text IS NOT NULL AND precip_mm IS NULL THEN 'precip_mm' END,
+               CASE WHEN manual_flag IS NOT NULL AND manual IS NULL THEN 'manual' END,
+               CASE WHEN tags_text IS NOT NULL AND tags IS NULL THEN 'tags' END], lambda x: x IS NOT NULL) AS bad_columns
+FROM v
+"""
+
 CLIMATE_BY_CITY_MONTH_SQL = """
 SELECT lower(pays) AS pays, ville, CAST(year(date) AS INT) AS annee, CAST(month(date) AS INT) AS mois,
        count(*) AS n, avg(temperature_air) AS temperature_air_moy,
@@ -597,6 +627,7 @@ UNION_OBSERVATION_SOURCES_SQL = UNION_OBSERVATION_SOURCES_SQL.replace("{power_fl
 SCHEDULED_HOURLY_LOAD_SQL = SCHEDULED_HOURLY_LOAD_SQL.replace("{power_flat_ok}", _POWER_FLAT_OK)
 
 REFERENCE_SQL: dict[str, str] = {
+    "cast_station_text": CAST_STATION_TEXT_SQL,
     "quarantine_rows": QUARANTINE_ROWS_SQL,
     "split_date_hour": SPLIT_DATE_HOUR_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,

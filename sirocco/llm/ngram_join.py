@@ -144,36 +144,51 @@ def _dealt(ids: list[int], sets: list[np.ndarray], hashed: list[np.ndarray], par
     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PARTS)], schema=PARTS)
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each id, how many of its hashes in this part of the range another id has too; and the sizes and keys."""
-    owners, hashes, known = [], [], []
+def _joined(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """All rows of a part in one: the ids with counts, the counts, the hashes; the ids with sizes, the sizes, the keys."""
+    found = [[np.empty(0, t)] for t in (np.int64, np.int32, np.uint64, np.int64, np.int64, "V16")]
     for batch in batches:
         for row in batch.to_pylist():
-            counts = np.frombuffer(row["counts"], np.int32)
-            ids = np.frombuffer(row["ids"], np.int64)
-            owners.append(np.repeat(ids[:len(counts)], counts))
-            hashes.append(np.frombuffer(row["hashes"], np.uint64))
-            known += zip(ids[len(counts):].tolist(), np.frombuffer(row["sizes"], np.int64).tolist(),
-                         (row["keys"][i:i + 16] for i in range(0, len(row["keys"]), 16)))
-    if not owners:
-        return
-    owners, hashes = np.concatenate(owners), np.concatenate(hashes)
-    order = np.argsort(hashes)
-    same = np.diff(hashes[order]) == 0 if len(hashes) else np.empty(0, bool)
-    repeated = np.r_[same, False] | np.r_[False, same] if len(hashes) else same
+            counts, ids = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["ids"], np.int64)
+            for column, values in zip(found, (ids[:len(counts)], counts, np.frombuffer(row["hashes"], np.uint64),
+                                              ids[len(counts):], np.frombuffer(row["sizes"], np.int64),
+                                              np.frombuffer(row["keys"], "V16"))):
+                column.append(values)
+    return tuple(np.concatenate(column) for column in found)
+
+
+def _shared(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """For each id, how many of its hashes in this part of the range another id has too, sent to the part of the id."""
+    owners, counts, hashes, known, sizes, keys = _joined(batches)
+    owners, order = np.repeat(owners, counts), np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    repeated = np.r_[same, False] | np.r_[False, same] if len(hashes) else np.empty(0, bool)
     ids, counts = np.unique(owners[order[repeated]], return_counts=True)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(ids.tolist() + [k[0] for k in known], pa.int64()),
-         pa.array(counts.tolist() + [0] * len(known), pa.int64()),
-         pa.array([None] * len(ids) + [k[1] for k in known], pa.int64()),
-         pa.array([None] * len(ids) + [k[2] for k in known], pa.binary())], ["id", "shared", "size", "key"])
+    rows = []
+    for p in np.unique(np.r_[ids % parts, known % parts]):
+        mine, own = ids % parts == p, known % parts == p
+        rows.append((p, np.r_[ids[mine], known[own]].tobytes(), counts[mine].astype(np.int32).tobytes(), b"",
+                     sizes[own].tobytes(), keys[own].tobytes()))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PARTS)], schema=PARTS)
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each id. Of ids that come repeatedly, the largest set stays."""
+    owners, counts, _, known, sizes, keys = _joined(batches)
+    order = np.lexsort((keys.view("S16") if len(keys) else keys, sizes, known))
+    last = np.r_[known[order][1:] != known[order][:-1], True][:len(order)]
+    known, sizes, keys = known[order][last], sizes[order][last], keys[order][last]
+    shared = np.bincount(np.searchsorted(known, owners), counts, len(known)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(shared), pa.array(sizes),
+                                      pa.array([k.tobytes() for k in keys], pa.binary())], ["id", "shared", "size", "key"])
 
 
 def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
     """``(id, shared, size, key)`` for each row of ``rows (id, value)``.
 
     ``sets_of`` makes a value's set and ``hashes_of`` the hashes to look for; ``shared`` counts those that another
-    row has too. The hash range is cut into parts that tasks handle separately; a row's counts are then summed.
+    row has too. The hash range is cut into parts that tasks handle separately; each row's counts are then summed.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -186,9 +201,8 @@ def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
 
     types = "part int, ids binary, counts binary, hashes binary, sizes binary, keys binary"
     return (rows.select("id", "value").mapInArrow(deal, types).repartition(parts, "part")
-            .mapInArrow(_shared, "id long, shared long, size long, key binary")
-            .groupBy("id").agg(F.sum("shared").alias("shared"), F.max(F.struct("size", "key")).alias("set"))
-            .select("id", "shared", "set.*"))
+            .mapInArrow(functools.partial(_shared, parts=parts), types).repartition(parts, "part")
+            .mapInArrow(_totals, "id long, shared long, size long, key binary"))
 
 
 def _admissible(alike: Similarity):
@@ -199,14 +213,12 @@ def _admissible(alike: Similarity):
 
 def _similar(pairs: DataFrame, sets: DataFrame, alike: Similarity) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar: partial overlaps by fragment, summed per pair."""
-    side = lambda k: sets.select(F.col("id").alias(k), "fragment", F.col("grams").alias(f"{k}_grams"))
-    size = lambda k: sets.groupBy(F.col("id").alias(k)).agg(F.first("size").alias(f"{k}_size"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    overlap = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
-               .groupBy("a", "b").agg(F.sum(common).alias("common")))
-    union = F.col("a_size") + F.col("b_size") - F.col("common")
-    return (overlap.join(size("a"), "a").join(size("b"), "b")
-            .where(F.col("common") * 100 >= union * alike.percent).select("a", "b"))
+    side = lambda k: sets.select(F.col("id").alias(k), F.col("size").alias(f"{k}_size"), F.col("fragments").alias(f"{k}_sets"))
+    partial = F.zip_with("a_sets", "b_sets", lambda a, b: F.size(F.array_intersect(a, b)))
+    common = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("both"))
+            .where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * alike.percent).select("a", "b"))
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -245,8 +257,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
                 grams = from_bytes(raw)
                 cuts = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1))
                 parts = [grams[a:b].astype(np.int64) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_pydict({"id": [i] * FRAGMENTS, "size": [size] * FRAGMENTS,
-                                                  "fragment": pa.array(range(FRAGMENTS), pa.int32()), "grams": parts})
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([size]), pa.array([parts], pa.list_(pa.list_(pa.int64())))],
+                                                 ["id", "size", "fragments"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,7 +269,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
     held = sets.join(common, "id")
     fragments = stored(held.select("id", "size", "value")
-                        .mapInArrow(fragment, "id long, size long, fragment int, grams array<long>"), folder + "/fragments")
+                        .mapInArrow(fragment, "id long, size long, fragments array<array<long>>"), folder + "/fragments")
     signs = stored(held.select("id", "size", "shared", "value")
                     .mapInArrow(sign, "sign long, id long, size long, shared long"), folder + "/signs")
 

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirocco.io import read_table
-from sirocco.llm import language_id, ngram_join, sequence_packing, source_mix
+from sirocco.io import read_table, work_dir
+from sirocco.llm import (language_id, license_scan, multi_index, ngram_join, sequence_packing, source_mix, token_blocks,
+                         web_archive)
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +22,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest other vectors found for every hundredth vector."""
+    vectors = read_table(spark, base, "embeddings")
+    found = multi_index.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place, length and checksum in compressed token files, read back from the files."""
+    files = token_blocks.write_tokens(read_table(spark, base, "documents"), work_dir(spark, "tokens"),
+                                      tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_blocks.read_documents(files).withColumnRenamed("id", "doc_id")
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, learned from the labelled four fifths that are not held out."""
     docs = read_table(spark, base, "documents")
@@ -48,3 +63,15 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 2048, with a checksum for each piece."""
     pieces = sequence_packing.pack_texts(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return sequence_packing.with_checksums(pieces).drop("ids")
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The licences whose text or notice stands in a document."""
+    return license_scan.find_licenses(read_table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's record in web archives, read back from their packages; repeated pages refer to the first."""
+    packages = web_archive.write_archives(read_table(spark, base, "pages"), work_dir(spark, "archives"))
+    return web_archive.read_archives(packages, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

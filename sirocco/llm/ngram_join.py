@@ -8,8 +8,10 @@ Their overlaps are counted fragment by fragment and summed per pair.
 
 Large groups of copies never become all their pairs. Texts with equal sets
 are one representative. In each group that shares a fragment, all members are
-first compared with the one that has the fewest n-grams of its own; those
-found connected by then need no comparison with each other.
+compared with its centre, the one that has the fewest n-grams of its own. A
+member that is not similar to the centre can only be similar to one that
+differs from the centre in some of the same n-grams, and only such pairs are
+compared then.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirocco.io import cut_lineage, work_dir
@@ -205,20 +207,17 @@ def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
             .mapInArrow(_totals, "id long, shared long, size long, key binary"))
 
 
-def _admissible(alike: Similarity):
-    """Whether sizes and shared n-grams of ``x`` and ``y`` allow a similar pair."""
-    both, bound = F.col("x.size") + F.col("y.size"), F.least("x.shared", "y.shared")
-    return bound * (100 + alike.percent) >= both * alike.percent
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to the pairs ``(a, b)`` the sizes of their sets, how many n-grams they share, and those that only one has.
 
-
-def _similar(pairs: DataFrame, sets: DataFrame, alike: Similarity) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar: partial overlaps by fragment, summed per pair."""
+    Partial overlaps are counted by fragment and summed.
+    """
     side = lambda k: sets.select(F.col("id").alias(k), F.col("size").alias(f"{k}_size"), F.col("fragments").alias(f"{k}_sets"))
     partial = F.zip_with("a_sets", "b_sets", lambda a, b: F.size(F.array_intersect(a, b)))
-    common = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    apart = F.zip_with("a_sets", "b_sets", lambda a, b: F.concat(F.array_except(a, b), F.array_except(b, a)))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("both"))
-            .where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * alike.percent).select("a", "b"))
+            .select("a", "b", "a_size", "b_size", F.aggregate(partial, F.lit(0), lambda total, n: total + n).alias("common"),
+                    F.flatten(apart).alias("apart")))
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -273,24 +272,32 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     signs = stored(held.select("id", "size", "shared", "value")
                     .mapInArrow(sign, "sign long, id long, size long, shared long"), folder + "/signs")
 
-    # First every member of a group against the one with the fewest n-grams of its own.
-    centres = (signs.groupBy("sign").agg(F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "id", "size", "shared"))
-                                         .alias("c"), F.count("*").alias("members"))
-               .where("members > 1").select("sign", "c.*"))
-    first = (signs.alias("x").join(centres.alias("y"), "sign").where("x.id <> y.id").where(_admissible(alike))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = cut_lineage(_similar(first, fragments, alike))
-
-    # Then, in groups that are not connected yet, the members outside the centre's component against all others.
-    joined = connected_components(links).withColumnRenamed("node", "id")
-    placed = cut_lineage(signs.join(centres.select("sign"), "sign", "left_semi").join(joined, "id", "left")
-                         .withColumn("component", F.coalesce("component", "id")))
-    heart = (centres.select("sign", "id").join(joined, "id", "left")
-             .select("sign", F.coalesce("component", "id").alias("heart")))
-    outside = placed.join(heart, "sign").where("component <> heart")
-    rest = (outside.alias("x").join(placed.alias("y"), "sign").where("x.component <> y.component").where(_admissible(alike))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = cut_lineage(links.union(_similar(rest, fragments, alike)))
+    similar = lambda common, both: common * 100 >= (both - common) * percent
+    centres = (signs.groupBy("sign").agg(F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "id")).alias("c"),
+                                         F.count("*").alias("members"))
+               .where("members > 1").select("sign", F.col("c.id").alias("b")))
+    pairs = signs.join(centres, "sign").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    pairs = stored(_compared(pairs, fragments), folder + "/pairs")
+    links = pairs.where(similar(F.col("common"), F.col("a_size") + F.col("b_size"))).select("a", "b")
+
+    # Members outside their centre's component against all others that differ from the centre in the same n-grams.
+    # Two similar ones share so many of these that, rarest first, one stands early in both lists.
+    joined = connected_components(links)
+    part = lambda k: joined.select(F.col("node").alias(k), F.col("component").alias(f"{k}_part"))
+    own = Window.partitionBy("b", "a")
+    placed = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
+              .select("a", "b", "a_size", F.coalesce("a_part", "a").alias("a_part"), F.coalesce("b_part", "b").alias("b_part"),
+                      F.size("apart").alias("distance"), F.explode("apart").alias("gram"))
+              .withColumn("holders", F.count("*").over(Window.partitionBy("b", "gram"))).where("holders > 1")
+              .withColumn("left", F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "gram")) + 1))
+    placed = stored(placed.drop("holders"), folder + "/placed")
+    both, distances = F.col("x.a_size") + F.col("y.a_size"), F.col("x.distance") + F.col("y.distance")
+    needed = distances * (100 + percent) - both * (100 - percent) <= F.least("x.left", "y.left") * 2 * (100 + percent)
+    rest = (placed.where("a_part <> b_part").alias("x").join(placed.alias("y"), ["b", "gram"])
+            .where(F.col("x.a_part") != F.col("y.a_part")).where(needed)
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
+    rest = _compared(rest, fragments).where(similar(F.col("common"), F.col("a_size") + F.col("b_size")))
+    links = cut_lineage(links.union(rest.select("a", "b")))
 
     found = connected_components(links).withColumnRenamed("node", "class")
     member = (known.join(classes.where("copies > 1 or shared > 0").select("key", "size", "class"), ["key", "size"], "left")

@@ -35,27 +35,26 @@ MAGIC = b"TOKBLK01"
 END = struct.Struct("<4Q8s")
 
 
-def _bits(x: np.ndarray) -> np.ndarray:
-    """How many bits each number needs."""
-    return np.ceil(np.log2(x.astype(np.float64) + 1)).astype(np.int64)
-
-
 def encode_blocks(ids: np.ndarray, percentile: int = PERCENTILE) -> tuple[np.ndarray, np.ndarray]:
     """The words of the blocks of ``ids`` (a multiple of 128 numbers), and each block's number of words."""
     rows = ids.reshape(-1, BLOCK).astype(np.uint32)
     low = rows.min(axis=1)
     rows = rows - low[:, None]
-    at = BLOCK * percentile // 100
-    width = _bits(np.partition(rows, at, axis=1)[:, at])
-    upper = (rows.astype(np.uint64) >> width[:, None].astype(np.uint64)).astype(np.uint32)
-    exceptions = (upper > 0).sum(axis=1)
+    # The width grows by each bit that more than the allowed exceptions need.
+    allowed = BLOCK - 1 - BLOCK * percentile // 100
+    width = sum((np.count_nonzero(rows >= 1 << bit, axis=1) > allowed).astype(np.int64)
+                for bit in range(int(rows.max(initial=0)).bit_length()))
+    width = np.zeros(len(rows), np.int64) + width
+    block, place = np.nonzero(rows > (1 << width[:, None]) - 1)
+    upper = rows[block, place].astype(np.uint64) >> width[block].astype(np.uint64)
+    exceptions = np.bincount(block, minlength=len(rows))
     sizes = 2 + 4 * width + 2 * exceptions
     starts = np.r_[0, np.cumsum(sizes)]
     out = np.zeros(starts[-1], np.uint32)
     out[starts[:-1]], out[starts[:-1] + 1] = low, width + 256 * exceptions
     for w in np.unique(width[width > 0]):
         mine = np.flatnonzero(width == w)
-        lanes = np.ascontiguousarray(rows[mine].T.astype(np.uint64) & np.uint64((1 << int(w)) - 1))
+        lanes = np.ascontiguousarray(rows[mine].T & np.uint32((1 << int(w)) - 1)).astype(np.uint64)
         words = np.zeros((4 * w + 1, len(mine)), np.uint64)
         for i in range(BLOCK):
             word, shift = divmod(i * int(w), 32)
@@ -63,10 +62,9 @@ def encode_blocks(ids: np.ndarray, percentile: int = PERCENTILE) -> tuple[np.nda
             words[word] |= value & np.uint64(0xFFFFFFFF)
             words[word + 1] |= value >> np.uint64(32)
         out[starts[mine][:, None] + 2 + np.arange(4 * w)] = words[:-1].T
-    block, place = np.nonzero(upper)
     order = np.arange(len(block)) - np.repeat(np.cumsum(exceptions) - exceptions, exceptions)
     first = starts[block] + 2 + 4 * width[block] + order
-    out[first], out[first + exceptions[block]] = upper[block, place], place
+    out[first], out[first + exceptions[block]] = upper, place
     return out, sizes
 
 

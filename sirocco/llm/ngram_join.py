@@ -32,6 +32,9 @@ from sirocco.llm.components import connected_components
 from sirocco.llm.storage import stored
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+#: Fragments that two similar sets share at least, if all sets that can meet have over 32 n-grams; else it is one.
+#: Texts that only have a passage in common rarely share so many.
+SHARED = 4
 #: Coarse fragments in which the overlaps of candidate pairs are counted.
 FRAGMENTS = 8
 BAND_GROWTH = 1.5
@@ -78,10 +81,15 @@ class Similarity:
         low, high = self.start(number), self.start(number + 1) - 1
         differ = (100 - self.percent) * high // self.percent
         fragments = differ + 1
-        while differ and fragments - 2 * fragments * math.exp(-low / fragments) < differ + 1 and fragments < 2 * differ + 8:
+        while differ and (fragments - 2 * fragments * math.exp(-low / fragments) < differ + self.least(number)
+                          and fragments < 2 * differ + 8):
             fragments += 1
         return differ, fragments
 
+    def least(self, number: int) -> int:
+        """How many fragments two similar sets of a band share at least."""
+        return SHARED if self.start(number) > 32 else 1
+
     @functools.cache
     def start(self, number: int) -> int:
         """The smallest size in a band."""
@@ -99,11 +107,11 @@ class Similarity:
         return range(first, last + 1)
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the fragments of a set, of which any two similar sets share one at least.
+        """Hashes of the fragments of a set, of which two similar sets share ``least`` at least.
 
-        Two similar sets have an equal fragment, but it could be empty in both. A set with so many empty
-        fragments that this can happen also gives its first n-grams in the global order, as many as similar
-        sets cannot all lack.
+        Two similar sets have equal fragments, but these could be empty in both. A set with so many empty
+        fragments that this can happen also gives its first n-grams in the global order, so many that a similar
+        set that does so too has enough of them.
         """
         found = []
         for number in self.bands(len(grams)) if len(grams) else ():
@@ -112,8 +120,8 @@ class Similarity:
             starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
             tag = np.uint64(2 * number + 1)
             found.append(_mixed(np.add.reduceat(_mixed(grams + tag), starts) + place[starts]))
-            if len(starts) <= differ:
-                first = len(grams) - -(-len(grams) * self.percent // 100) + 1
+            if len(starts) < differ + self.least(number):
+                first = len(grams) - -(-len(grams) * self.percent // 100) + self.least(number)
                 found.append(_mixed(grams[:first] ^ (tag << np.uint64(40))))
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
@@ -235,17 +243,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
     classes = (known.where("size > 0").groupBy("key", "size")
                .agg(F.min("id").alias("class"), F.max("shared").alias("shared"), F.count("*").alias("copies")))
-    near = stored(classes.where("shared > 0").select(F.col("class").alias("id")), folder + "/near")
+    enough = F.when(F.col("size") * percent >= 6400, SHARED).otherwise(1)
+    near = stored(classes.where(F.col("shared") >= enough).select(F.col("class").alias("id"), "key"), folder + "/near")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [grams_of(t).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(
-                [xxhash.xxh3_128_digest(s) for s in sets], pa.binary())], ["id", "value", "key"])
-
-    sets = (rows.join(near, "id").mapInArrow(gather, "id long, value binary, key binary").groupBy("id")
-            .agg(F.max_by("value", F.struct(F.length("value"), "key")).alias("value")))
-    sets = stored(sets, folder + "/sets")
+            for start in range(0, batch.num_rows, 1000):
+                # Of rows that repeat a key, those with the set that counts.
+                found = [(i, raw) for i, t, key in zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns))
+                         if xxhash.xxh3_128_digest(raw := grams_of(t).tobytes()) == key]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["id", "value"])
+
+    sets = stored(rows.join(near, "id").select("id", "value", "key").mapInArrow(gather, "id long, value binary"), folder + "/sets")
     from_bytes = functools.partial(np.frombuffer, dtype=np.uint64)
     common = shared_hashes(sets, from_bytes, lambda grams: grams).where(F.col("shared") * 100 >= F.col("size") * percent)
     common = stored(common.select("id", "size", "shared"), folder + "/common")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirocco.functions.timekeys import hourly_key_parts, hours_between
+from sirocco.operators.tables import write_table
 from sirocco.schemas import DAILY_MEASURES, FILL_GUARD
 
 CLIMATE_MEASURES = ["temperature_air", "humidite_relative", "temperature_humide"]
@@ -286,24 +287,18 @@ def approx_quantiles_by_site(obs: DataFrame, accuracy: int = 10000) -> DataFrame
                     F.col("_q")[1].cast("double").alias("p50"), F.col("_q")[2].cast("double").alias("p95")))
 
 
-def approx_site_hours(raw: DataFrame, key: str = "date", exact_below: int = 5000) -> DataFrame:
+def approx_site_hours(raw: DataFrame, key: str = "date") -> DataFrame:
     """Rows and approximate distinct site-hours per country (lower-case pays).
 
-    A HyperLogLog sketch (2% relative error) counts site-hours per country;
-    countries whose estimate is below ``exact_below`` are recounted exactly
-    with a two-level distinct, so small groups are never approximate.
+    One pass with a theta sketch of up to 2**14 hashes per country: exact for
+    fewer distinct site-hours than that holds, within about 1% beyond.
     """
     date, _, _ = hourly_key_parts(F.col(key))
     rows = (raw.filter(date.isNotNull())
-            .select(F.lower("pays").alias("pays"), "ville", F.col(key).alias("_k")))
-    est = rows.groupBy("pays").agg(
+            .select(F.lower("pays").alias("pays"), F.concat_ws("\n", "ville", F.col(key)).alias("_k")))
+    return rows.groupBy("pays").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.struct("ville", "_k"), 0.02).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("pays")
-    exact = (rows.join(small, "pays", "left_semi").select("pays", "ville", "_k").distinct()
-             .groupBy("pays").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "pays", "left")
-            .select("pays", "n_rows", F.coalesce("_exact", "_est").cast("long").alias("n_site_hours")))
+        F.theta_sketch_estimate(F.theta_sketch_agg("_k", 14)).cast("long").alias("n_site_hours"))
 
 
 def missing_hours_by_site_day(obs: DataFrame) -> DataFrame:
@@ -370,3 +365,47 @@ def preview(df: DataFrame, order_by: Sequence[str] = ("date", "heure", "pays", "
     """The first ``n`` rows in a stated order (a top-k, not a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
+
+
+DAILY_TOTALS = {
+    "n_rows": "count(*)", "n_cities": "count(distinct ville)",
+    "t_mean": "avg(nanvl(nullif(temperature_air, -999D), null))",
+    "wind_max": "max(nanvl(intensite_vent, null))", "rain_max": "max(nanvl(precipitations_corrigees, null))",
+}
+
+
+def aggregate_into(df: DataFrame, target: str, keys: Sequence[str] = ("date",), aggregates: dict[str, str] = DAILY_TOTALS,
+                   mode: str = "overwrite") -> DataFrame:
+    """Group ``df`` by ``keys``, compute ``aggregates`` (output name: SQL expression) and write them to ``target``."""
+    totals = df.groupBy(*keys).agg(*[F.expr(e).alias(name) for name, e in aggregates.items()])
+    return write_table(totals, target, mode)
+
+
+def wind_rose(obs: DataFrame, sectors: int = 16) -> DataFrame:
+    """Hours, their share, and mean and largest wind speed per site and compass sector, clockwise from north.
+
+    Each site-hour counts by its row with the smallest id, among rows whose direction and speed are possible.
+    """
+    speed, towards = F.col("intensite_vent"), F.col("direction_vent")
+    valid = obs.filter(towards.between(0, 360) & (speed >= 0) & ~F.isnan(speed))
+    hours = (valid.groupBy(F.lower("pays").alias("pays"), "ville", "date", "heure")
+             .agg(F.min_by(F.struct(towards.alias("d"), speed.alias("s")), F.col("id")).alias("w")))
+    sector = (F.floor(F.col("w.d") * sectors / 360 + 0.5) % sectors).cast("int")
+    rose = (hours.groupBy("pays", "ville", sector.alias("sector"))
+            .agg(F.count(F.lit(1)).alias("n_hours"), F.avg("w.s").alias("speed_mean"), F.max("w.s").alias("speed_max")))
+    share = F.col("n_hours") / F.sum("n_hours").over(Window.partitionBy("pays", "ville"))
+    return rose.select("pays", "ville", "sector", "n_hours", share.alias("share"), "speed_mean", "speed_max")
+
+
+def heat_spells(daily: DataFrame, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
+    """Longest runs of at least ``min_days`` consecutive days whose largest air temperature reaches ``threshold``."""
+    t = F.col("temperature_air")
+    hot = (daily.filter(~F.isnan(t)).groupBy("pays", "ville", "date").agg(F.max(t).alias("t")).filter(F.col("t") >= threshold))
+    # Days of one run have the same distance between their date and their rank.
+    rank = F.row_number().over(Window.partitionBy("pays", "ville").orderBy("date"))
+    runs = hot.withColumn("_run", F.date_sub("date", rank))
+    return (runs.groupBy("pays", "ville", "_run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("n_days"), F.max("t").alias("t_peak"),
+                 F.min_by("date", F.struct(-F.col("t"), "date")).alias("peak_date"))
+            .filter(F.col("n_days") >= min_days).drop("_run"))

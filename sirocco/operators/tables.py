@@ -148,6 +148,20 @@ def filter_any(df: DataFrame, predicates: Iterable[str] = DEFAULT_PREDICATES) ->
     return df.filter(cond)
 
 
+def write_table(df: DataFrame, target: str, mode: str) -> DataFrame:
+    """Append ``df`` to the Parquet table at ``target``, or overwrite it; returns the table."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+    df.write.mode(mode).parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def filter_into(df: DataFrame, target: str, predicates: Iterable[str] = DEFAULT_PREDICATES,
+                mode: str = "overwrite") -> DataFrame:
+    """Write the rows meeting at least one predicate to ``target``; returns that table."""
+    return write_table(filter_any(df, predicates), target, mode)
+
+
 def unique_match_lookup(rows: DataFrame, stored: DataFrame, mode: str = "unique") -> DataFrame:
     """Attach at most one stored row per site-hour (``unique``: largest id, ``first``: smallest).
 

@@ -167,9 +167,11 @@ def daily_csv_load(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
     ids follow date, pays, ville, then the measures (nulls first). Also writes
     one JSON document per row with null values kept. Returns the table.
     """
-    rows = (spark.read.option("header", True).schema(DAILY_SCHEMA).option("enforceSchema", False)
-            .csv(csv_path))
-    rows = rows.select(*[F.col(f.name) for f in DAILY_SCHEMA.fields])
+    rows = spark.read.option("header", True).csv(csv_path)
+    missing = [f.name for f in DAILY_SCHEMA.fields if f.name not in rows.columns]
+    if missing:
+        raise ValueError(f"the daily CSV lacks the columns {', '.join(missing)}")
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
     ids = tables.assign_ids(rows, ["date", "pays", "ville", *DAILY_MEASURES], start=1)
     ids.select("id", "date", "pays", "ville", *DAILY_MEASURES).write.mode("overwrite").parquet(f"{out}/meteo_daily")
     table = spark.read.parquet(f"{out}/meteo_daily")

@@ -77,20 +77,24 @@ def archive_daily_flatten(spark, base):
 
 
 def raw_payload_landing(spark, base):
-    """Payloads landed as raw JSON documents (written twice: the folder holds each once)."""
+    """Payloads landed as raw JSON documents."""
     landing = work_dir(spark, "landing")
     pay = _t(spark, base, "power_payloads")
     power.land_raw_payloads(pay, landing)
-    power.land_raw_payloads(pay, landing)
     return spark.read.schema(power.LANDING_SCHEMA).json(landing).select(
         "payload_id", "provider", "fetch_date", "pays", "ville", "grain", "http_status", "error", "body")
 
 
 def select_sites(spark, base):
-    """Sites of every catalogue country, requested in upper case with stray spaces."""
+    """Sites of every catalogue country, requested in upper case with stray spaces.
+
+    A country that the catalogue lacks is requested too; the report of unknown ones is written beside the result.
+    """
     sites = _t(spark, base, "weather_sites")
     requested = [f"  {r[0].upper()} " for r in sites.select("pays").distinct().collect()]
-    return tables.select_sites(sites, requested)[0]
+    chosen, unknown = tables.select_sites(sites, [*requested, "Atlantis"])
+    unknown.write.parquet(work_dir(spark, "select-sites") + "/unknown_countries")
+    return chosen
 
 
 def union_observation_sources(spark, base):
@@ -125,7 +129,7 @@ def quarantine_rows(spark, base):
     tagged = clean.quarantine_rows(_t(spark, base, "hourly_raw"), _t(spark, base, "weather_sites"))
     out = work_dir(spark, "quarantine")
     tagged.write.mode("overwrite").partitionBy("error_code").parquet(out + "/rows")
-    back = spark.read.parquet(out + "/rows")
+    back = spark.read.schema(tagged.schema).parquet(out + "/rows")
     back.groupBy("error_code").count().write.mode("overwrite").parquet(out + "/counts")
     return back.select(*tagged.columns)
 
@@ -164,9 +168,10 @@ def station_text_load(spark, base):
     out = work_dir(spark, "station-text")
     tagged = station_text.tag_station_lines(_t(spark, base, "station_text_feed"), _t(spark, base, "weather_sites"))
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    tagged.withColumn("outcome", outcome).drop("accepted").write.mode("overwrite").partitionBy("outcome").parquet(
+    tagged = tagged.withColumn("outcome", outcome).drop("accepted")
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(
         out + "/lines")
-    lines = spark.read.parquet(out + "/lines")
+    lines = spark.read.schema(tagged.schema).parquet(out + "/lines")
     lines.filter(F.col("outcome") == "rejected").select(*station_text.REJECT_COLUMNS).write.mode(
         "overwrite").parquet(out + "/rejected")
     lines.groupBy("outcome").count().write.mode("overwrite").parquet(out + "/counts")
@@ -265,9 +270,24 @@ def daily_from_hourly(spark, base):
 
 
 def filter_into_table(spark, base):
-    out = work_dir(spark, "filter") + "/extremes"
-    tables.filter_any(_t(spark, base, "meteo_data")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return tables.filter_into(_t(spark, base, "meteo_data"), work_dir(spark, "filter") + "/extremes")
+
+
+def aggregate_into_table(spark, base):
+    return stats.aggregate_into(_t(spark, base, "meteo_data"), work_dir(spark, "aggregate") + "/daily")
+
+
+def wind_rose(spark, base):
+    return stats.wind_rose(_t(spark, base, "meteo_data"))
+
+
+def heat_spells(spark, base):
+    return stats.heat_spells(_t(spark, base, "daily_series"))
+
+
+def request_plan_backfill(spark, base):
+    """Requests for 76 days ending 8 days before the run date, one per site and calendar month."""
+    return power.request_plan_by_month(_t(spark, base, "weather_sites"), dt.date(2024, 12, 31), DEFAULT_HOST)
 
 
 def preview(spark, base):

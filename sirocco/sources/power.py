@@ -28,7 +28,21 @@ def request_plan(sites: DataFrame, as_of: dt.date, host: str, lag_days: int = 5,
     The scheduled run uses lag 5 and span 1, a backfill lag 8 and span 75.
     """
     end = F.date_sub(F.lit(as_of), lag_days)
+    return _requests(sites, F.date_sub(end, span_days), end, host, grain)
+
+
+def request_plan_by_month(sites: DataFrame, as_of: dt.date, host: str, lag_days: int = 8, span_days: int = 75,
+                          grain: str = "hourly") -> DataFrame:
+    """The plan of a long window with one request per site and calendar month that the window touches."""
+    end = F.date_sub(F.lit(as_of), lag_days)
     start = F.date_sub(end, span_days)
+    months = F.sequence(F.trunc(start, "month"), end, F.expr("interval 1 month"))
+    months = sites.withColumn("_month", F.explode(months))
+    return _requests(months, F.greatest(start, "_month"), F.least(end, F.last_day("_month")), host, grain)
+
+
+def _requests(sites: DataFrame, start, end, host: str, grain: str) -> DataFrame:
+    """One request per row of ``sites``, from ``start`` to ``end``."""
     s, e = F.date_format(start, "yyyyMMdd"), F.date_format(end, "yyyyMMdd")
     url = F.format_string(
         f"{host.rstrip('/')}/api/temporal/{grain}/point?parameters={','.join(REQUEST_CODES)}"

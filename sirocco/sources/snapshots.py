@@ -7,25 +7,41 @@ from pyspark.sql import functions as F
 
 from sirocco.functions.text import with_match_key
 
-SNAPSHOT_SCHEMA = (
-    "coord struct<lon: double, lat: double>, "
-    "weather array<struct<id: int, main: string, description: string, icon: string>>, "
-    "base string, "
-    "main struct<temp: double, feels_like: double, temp_min: double, temp_max: double, "
-    "pressure: int, humidity: int, sea_level: int, grnd_level: int>, "
-    "visibility int, wind struct<speed: double, deg: int>, clouds struct<all: int>, dt long, "
-    "sys struct<type: int, id: long, country: string, sunrise: long, sunset: long>, "
-    "timezone int, id long, name string, cod int, _corrupt_record string")
+#: Fields of a message by path; a name without a dot is a top-level field.
+FIELDS = {
+    "coord": {"lon": "double", "lat": "double"},
+    "main": {"temp": "double", "feels_like": "double", "temp_min": "double", "temp_max": "double", "pressure": "int",
+             "humidity": "int"},
+    "wind": {"speed": "double", "deg": "int"}, "clouds": {"all": "int"},
+    "sys": {"country": "string", "sunrise": "bigint", "sunset": "bigint"},
+    "visibility": "int", "dt": "bigint", "timezone": "int", "id": "bigint", "name": "string",
+}
+CONDITION = {"id": "int", "main": "string", "description": "string"}
 
 KELVIN = 273.15
 
 
 def parse_snapshot(body) -> tuple:
-    """(parsed struct, body_ok) for a message body column."""
-    j = F.from_json(body, SNAPSHOT_SCHEMA, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": "_corrupt_record"})
-    ok = body.isNotNull() & j.isNotNull() & j["_corrupt_record"].isNull()
-    return j, ok
+    """(parsed struct, body_ok) for a message body column.
+
+    ``body_ok`` says that the body is a JSON object. Each field is read on its own: one that is absent or of
+    another type is null and leaves the others alone.
+    """
+    message = F.try_parse_json(body)
+
+    def field(path: str, kind: str):
+        number = kind in ("int", "bigint")
+        value = F.try_variant_get(message, path, "double" if number else kind)
+        return value.try_cast(kind) if number else value
+
+    def fields(at: str, kinds: dict):
+        return F.struct(*[(fields(f"{at}.{n}", k) if isinstance(k, dict) else field(f"{at}.{n}", k)).alias(n)
+                          for n, k in kinds.items()])
+
+    first = F.when(F.try_variant_get(message, "$.weather[0]", "variant").isNotNull(),
+                   F.array(fields("$.weather[0]", CONDITION)))
+    parsed = fields("$", FIELDS).withField("weather", first)
+    return parsed, F.coalesce(F.schema_of_variant(message).startswith("OBJECT"), F.lit(False))
 
 
 def current_weather_flatten(snapshots: DataFrame) -> DataFrame:

@@ -101,7 +101,11 @@ def _instant(y, mo, d, h, mi, sec, offset) -> Column:
 
 
 def parse_observed_text(text: Column, zone: Column) -> Column:
-    """One UTC instant from the feed's mixed time formats, null when none applies."""
+    """One UTC instant from the feed's mixed time formats, null when none applies.
+
+    Digits alone are epoch seconds, except ten digits from 19 or 20 on (``yyyyMMddHH``) and eight that form a
+    calendar date, which lack an hour.
+    """
     t = F.btrim(F.regexp_replace(text, r"[\s ]+", " "))
     off = _offset_seconds(zone)
 
@@ -110,8 +114,9 @@ def parse_observed_text(text: Column, zone: Column) -> Column:
 
     iso_local = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
     slash = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
-    key = r"^(19[0-9]{2}|20[0-9]{2}|21[0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$"
-    epoch = r"^[0-9]{9,11}$"
+    key = r"^(19[0-9]{2}|20[0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$"
+    epoch, last_second = t.try_cast("long"), 253_402_300_799
+    day_only = t.rlike(r"^[0-9]{8}$") & F.try_to_date(t, "yyyyMMdd").isNotNull()
     iso_off = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
     french = r"^([0-9]{1,2}) (\p{L}+) ([0-9]{4}) ([0-9]{1,2})h([0-9]{2})$"
     month_fr = F.array_position(F.array(*[F.lit(m) for m in FRENCH_MONTHS]),
@@ -122,7 +127,7 @@ def parse_observed_text(text: Column, zone: Column) -> Column:
             .when(t.rlike(slash), _instant(g(slash, 3), g(slash, 2), g(slash, 1), g(slash, 4), g(slash, 5),
                                            F.lit(0), off))
             .when(t.rlike(key), _instant(g(key, 1), g(key, 2), g(key, 3), g(key, 4), F.lit(0), F.lit(0), off))
-            .when(t.rlike(epoch), F.timestamp_seconds(t.try_cast("long")))
+            .when(t.rlike(r"^[0-9]+$"), F.when(~day_only & (epoch <= last_second), F.timestamp_seconds(epoch)))
             .when(t.rlike(iso_off), _instant(g(iso_off, 1), g(iso_off, 2), g(iso_off, 3), g(iso_off, 4),
                                              g(iso_off, 5), g(iso_off, 6), own_off))
             .when(t.rlike(french) & (month_fr > 0),

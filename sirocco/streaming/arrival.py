@@ -25,10 +25,7 @@ from pyspark.sql import functions as F
 
 def _bucket(col, cuts: list[float]):
     """Index of the quantile bucket of ``col``: the number of cut points below it."""
-    idx = F.lit(0)
-    for c in cuts:
-        idx = idx + F.when(col > F.lit(int(c)), 1).otherwise(0)
-    return idx
+    return F.size(F.filter(F.lit([int(c) for c in cuts] or [2 ** 62]), lambda c: c < col))
 
 
 def max_before(df: DataFrame, arrival: str, value: str, prior=None, out: str = "_max_before",

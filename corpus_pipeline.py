@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from sirocco.io import read_table, work_dir
 from sirocco.llm import language_id, ngram_join, sequence_packing, source_mix
 from sirocco.llm.queries import tokenizer_file
-from sirocco.llm.storage import stored
+from sirocco.llm.storage import small_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found, and fill in missing languages."""
     model = language_id.train(language_id.training_sample(docs, "text", "lang", "doc_id"))
     found = docs.withColumn("_found", language_id.language_of(model, "text"))
-    return (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
+    kept = (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found"))
+    with small_batches(spark):
+        return stored(kept, work_dir(spark, "languages") + "/documents")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ compared then.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from sirocco.io import cut_lineage, work_dir
 from sirocco.llm.components import connected_components
-from sirocco.llm.storage import stored
+from sirocco.llm.storage import small_batches, stored
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 #: Fragments that two similar sets share at least, if all sets that can meet have over 32 n-grams; else it is one.
@@ -203,11 +204,11 @@ def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 5000):
-                piece = batch.slice(start, 5000)
-                sets = [sets_of(v) for v in piece.column(1).to_pylist()]
-                yield from _dealt(piece.column(0).to_pylist(), sets, [hashes_of(s) for s in sets], parts)
+        # A few batches together, so that each part gets few and long rows.
+        while some := list(itertools.islice(batches, 4)):
+            ids = [i for batch in some for i in batch.column(0).to_pylist()]
+            sets = [sets_of(v) for batch in some for v in batch.column(1).to_pylist()]
+            yield from _dealt(ids, sets, [hashes_of(s) for s in sets], parts)
 
     types = "part int, ids binary, counts binary, hashes binary, sizes binary, keys binary"
     return (rows.select("id", "value").mapInArrow(deal, types).repartition(parts, "part")
@@ -235,6 +236,11 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     directly or through others. A text without words is linked with nothing. Keys are integers; of rows that repeat a
     key, that with the most n-grams counts, and rows with a null key are left out.
     """
+    with small_batches(docs.sparkSession):
+        return _similar_texts(docs, key, text, n, percent)
+
+
+def _similar_texts(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     spark, alike = docs.sparkSession, Similarity(percent)
     folder = work_dir(spark, "similar-texts")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("value")).where("id is not null")

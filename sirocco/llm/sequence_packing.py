@@ -141,7 +141,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id"
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "packing")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task = word_tokenizer(tokenizer), TaskContext.get().partitionId()
+        words, task = word_tokenizer(tokenizer, 300_000), TaskContext.get().partitionId()
         kind = id_type(words.tokenizer.get_vocab_size())
         end, ranks = np.array([end_id], "<u4").tobytes(), np.zeros(CLASSES + 1, np.int64)
         for batch in batches:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -44,3 +44,15 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: a cut in its lineage whose true size later joins know."""
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Within it, Python functions get at most ``rows`` rows at a time, which keeps batches of long texts small."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -175,7 +175,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     files before it), ``documents`` and ``tokens``. ``tokenizer`` is a file that every executor can read.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_tokenizer(tokenizer, 1_500_000), np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{number:06d}.bin"
         first = next(batches, None)

@@ -34,7 +34,7 @@ class WordTokenizer(dict):
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -87,6 +87,6 @@ class WordTokenizer(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, limit: int = 500_000) -> WordTokenizer:
     """The tokenizer of the file ``path``, kept by each Python process from task to task."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, limit)

@@ -61,18 +61,20 @@ def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, eno
     return cells
 
 
-def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
+def usable(vectors: DataFrame, key: str, vector: str, width: int | None = None) -> DataFrame:
     """``(id, v)`` for vectors that have a direction: not null, empty or zero, and all components finite.
 
-    Vectors whose length is not the commonest one take no part either.
+    Vectors whose length is not ``width``, by default the commonest one, take no part either.
     """
     v = F.col(vector).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     good = (vectors.select(F.col(key).cast("long").alias("id"), v.alias("v"))
             .where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)))
-    widths = good.groupBy(F.size("v").alias("width")).agg(F.count("*").alias("n"))
-    width = widths.orderBy(F.desc("n"), "width").first()
-    return good.where(F.size("v") == (width["width"] if width else 0))
+    if width is None:
+        widths = good.groupBy(F.size("v").alias("width")).agg(F.count("*").alias("n"))
+        common = widths.orderBy(F.desc("n"), "width").first()
+        width = common["width"] if common else 0
+    return good.where(F.size("v") == width)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding",
@@ -90,10 +92,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     index = (usable(vectors, key, vector).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1))
     index = stored(index, folder + "/vectors")
     rows = index.where("copy = 1").orderBy(F.xxhash64("id"), "id").limit(sample).select("v").collect()
-    wanted = stored(usable(queries, key, vector), folder + "/queries")
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     fitted = np.array([r["v"] for r in rows])
+    wanted = usable(queries, key, vector, fitted.shape[1])
     half = fitted.shape[1] // 2
     first, second = (centroids(x, n_centroids) for x in (fitted[:, :half], fitted[:, half:]))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirocco.io import cut_lineage
-from sirocco.schemas import LOAD_COLUMNS, MEASURES, STORED_COLUMNS
+from sirocco.schemas import LOAD_COLUMNS, MEASURES, RAW_CODES, STORED_COLUMNS
 
 SITE_HOUR = ["_pl", "ville", "date", "heure"]
 
@@ -23,6 +23,14 @@ def with_site_hour_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_pl", F.lower("pays"))
 
 
+def catalogue_names(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Raw hourly rows of catalogue sites, with ``pays`` as the catalogue spells it."""
+    cat = sites.select(F.lower("pays").alias("_pl"), F.col("ville").alias("_v"),
+                       F.col("pays").alias("_cat_pays")).dropDuplicates(["_pl", "_v"])
+    return (rows.join(cat, (F.lower(rows["pays"]) == cat["_pl"]) & (rows["ville"] == cat["_v"]))
+            .select("date", "ville", F.col("_cat_pays").alias("pays"), *RAW_CODES))
+
+
 def next_id(stored: DataFrame, id_col: str = "id") -> int:
     """Largest stored id + 1 (1 for an empty table)."""
     mx = stored.agg(F.max(id_col)).first()[0]
@@ -88,6 +96,7 @@ def insert_missing(stored: DataFrame, clean: DataFrame) -> DataFrame:
     new = best.join(existing, SITE_HOUR, "left_anti")
     ordered = assign_ids(new.select(*LOAD_COLUMNS), ["date", "heure", "pays", "ville"],
                          start=next_id(stored))
+    best.unpersist()  # the numbered rows are checkpointed
     return ordered.select(*STORED_COLUMNS)
 
 

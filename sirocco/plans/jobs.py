@@ -9,6 +9,7 @@ written result read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_store(spark: SparkSession, stored: DataFrame, appended: str) -> DataFrame:
     """The hourly table as stored plus the rows this store has appended."""
     if path_exists(spark, appended):
-        return stored.unionByName(spark.read.parquet(appended).select(*stored.columns))
+        return stored.unionByName(spark.read.schema(stored.schema).parquet(appended).select(*stored.columns))
     return stored
 
 
+def written_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` unless an earlier write there was completed; returns what the folder holds.
+
+    Spark marks a completed write with a ``_SUCCESS`` file, and files of an unfinished one are not read.
+    """
+    if not path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def append_missing(spark: SparkSession, stored: DataFrame, rows: DataFrame, appended: str) -> DataFrame:
+    """Append the site-hours of cleaned ``rows`` that the hourly table lacks to the store ``appended``.
+
+    The table is ``stored`` with all that was appended before, so the same rows add nothing a second time.
+    Returns the rows that this call appended.
+    """
+    return written_once(tables.insert_missing(read_store(spark, stored, appended), rows),
+                        f"{appended}/run={uuid.uuid4().hex}")
+
+
 def star_load(spark: SparkSession, obs: DataFrame, out: str, locale: str = "en") -> dict[str, DataFrame]:
     """Write the per-observation star under ``out`` and check it.
 
@@ -97,23 +118,48 @@ def load_audit(raw: DataFrame, sites: DataFrame, stored: DataFrame) -> DataFrame
     return raw.sparkSession.createDataFrame(rows, "stage string, n long")
 
 
+def _planned_run(chosen: DataFrame, out: str) -> int | None:
+    """The number of the run to do: an unfinished one first, else a new one for payloads that no run has taken.
+
+    A run's payload ids are written before its work and its audit after it. None when all payloads are loaded.
+    """
+    spark, plans = chosen.sparkSession, f"{out}/runs"
+    run = 0
+    if path_exists(spark, plans):
+        taken = spark.read.schema("payload_id long, run int").parquet(plans)
+        run = taken.agg(F.max("run")).first()[0] or 0
+        if run and not path_exists(spark, f"{out}/audit/run={run}/_SUCCESS"):
+            return run
+        chosen = chosen.join(taken, "payload_id", "left_anti")
+    fresh = chosen.select("payload_id").where("payload_id is not null").distinct()
+    if fresh.isEmpty():
+        return None
+    written_once(fresh, f"{plans}/run={run + 1}")
+    return run + 1
+
+
 def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataFrame, stored: DataFrame,
                           out: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The scheduled hourly load.
 
-    Lands the successful hourly payloads fetched before ``as_of`` as raw JSON,
-    parses the landed copy, ties rows to catalogue sites (storing the
-    catalogue's spelling), quarantines rejected rows, cleans the rest, and
-    appends the site-hours not stored yet with continuing ids to
-    ``out/meteo_data``. Inserts are an anti join against everything stored,
-    so a rerun or a resumed run appends nothing more. Returns the rows this
-    run appended.
+    Takes the successful hourly payloads fetched before ``as_of`` that no
+    earlier run has taken, lands them as raw JSON, parses the landed copy, ties
+    rows to catalogue sites (storing the catalogue's spelling), quarantines
+    rejected rows, cleans the rest, and appends the site-hours not stored yet
+    with continuing ids to ``out/meteo_data``.
+
+    Every table has one folder per run. A run that was stopped is finished by
+    the next call: it keeps the folders that are complete and writes the
+    others, so table, quarantine and audit end as after an undisturbed run.
+    Calls on one ``out`` must not overlap. Returns the rows this call's run appended.
     """
     landing, appended = f"{out}/landing", f"{out}/meteo_data"
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     chosen = payloads.filter((F.col("grain") == "hourly") & (F.col("http_status") == 200))
-    if as_of is not None:
-        chosen = chosen.filter(F.col("fetched_at") < F.lit(as_of))
+    due = chosen if as_of is None else chosen.filter(F.col("fetched_at") < F.lit(as_of))
+    run = _planned_run(due, out)
+    if run is None:
+        return stored.select(*STORED_COLUMNS).limit(0)
+    chosen = chosen.join(spark.read.schema("payload_id long").parquet(f"{out}/runs/run={run}"), "payload_id", "left_semi")
     power.land_raw_payloads(chosen, landing)
     # Joining on the partition columns too lets dynamic partition pruning read only this run's fetch dates.
     keys = power.landing_rows(chosen).select("provider", "fetch_date", "payload_id")
@@ -121,23 +167,14 @@ def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataF
     landed = landed.join(keys, ["provider", "fetch_date", "payload_id"], "left_semi")
     rows = power.hourly_from_payloads(landed, None).drop("payload_id")
     # Parse and tag once; every later step reads the staged rows instead of re-parsing the payloads.
-    staged = f"{out}/staged/run={run_id}"
-    clean.quarantine_rows(rows, sites).write.mode("errorifexists").parquet(staged)
-    tagged = spark.read.parquet(staged)
-    tagged.filter(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
-    accepted = tagged.filter(F.col("error_code").isNull())
-    cat = sites.select(F.lower("pays").alias("_pl"), F.col("ville").alias("_v"),
-                       F.col("pays").alias("_cat_pays")).dropDuplicates(["_pl", "_v"])
-    named = (accepted.join(cat, (F.lower(accepted["pays"]) == cat["_pl"]) & (accepted["ville"] == cat["_v"]))
-             .select("date", "ville", F.col("_cat_pays").alias("pays"), *RAW_CODES))
+    tagged = written_once(clean.quarantine_rows(rows, sites), f"{out}/staged/run={run}")
+    written_once(tagged.filter(F.col("error_code").isNotNull()), f"{out}/quarantine/run={run}")
+    named = tables.catalogue_names(tagged.filter(F.col("error_code").isNull()), sites)
     current = read_store(spark, stored, appended)
-    new = tables.insert_missing(current, clean.clean_observations(named))
-    batch = f"{appended}/batch={run_id}"
-    new.write.mode("errorifexists").parquet(batch)
-    inserted = spark.read.parquet(batch)
+    inserted = written_once(tables.insert_missing(current, clean.clean_observations(named)), f"{appended}/run={run}")
     counts = tagged.groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
-    counts.unionByName(inserted.agg(F.count(F.lit(1)).alias("n")).select(F.lit("INSERTED").alias("error_code"), "n")
-                       ).withColumn("run", F.lit(run_id)).write.mode("append").parquet(f"{out}/audit")
+    total = inserted.agg(F.count(F.lit(1)).alias("n")).select(F.lit("INSERTED").alias("error_code"), "n")
+    written_once(counts.unionByName(total), f"{out}/audit/run={run}")
     return inserted.select(*STORED_COLUMNS)
 
 

@@ -100,8 +100,7 @@ def select_sites(spark, base):
 def union_observation_sources(spark, base):
     raw = _t(spark, base, "hourly_raw").withColumn("source", F.lit("hourly_raw"))
     pay = _t(spark, base, "power_payloads")
-    flat = power.power_hourly_flatten(pay).join(pay.select("payload_id", F.col("fetched_at").alias("ingested_at")),
-                                                "payload_id").drop("payload_id")
+    flat = power.power_hourly_flatten(pay, "fetched_at").withColumnRenamed("fetched_at", "ingested_at")
     flat = flat.withColumn("source", F.lit("power_payloads"))
     return tables.union_batches([raw, flat]).select("source", "date", "ville", "pays", *RAW_CODES, "ingested_at")
 
@@ -221,12 +220,9 @@ def unique_match_lookup(spark, base):
 
 
 def insert_missing(spark, base):
-    """Rows appended to a copy-on-write store of the hourly table."""
-    stored = _t(spark, base, "meteo_data")
-    new = tables.insert_missing(stored, clean.clean_observations(_t(spark, base, "hourly_raw")))
-    out = work_dir(spark, "insert") + "/meteo_data/batch=1"
-    new.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    """Rows appended to a store of the hourly table."""
+    return jobs.append_missing(spark, _t(spark, base, "meteo_data"), clean.clean_observations(_t(spark, base, "hourly_raw")),
+                               work_dir(spark, "insert") + "/meteo_data")
 
 
 def delete_by_key(spark, base):

@@ -80,27 +80,33 @@ def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], tuple[int, str
             .mapInPandas(run, FETCH_SCHEMA))
 
 
-def _code_value(params, code: str, key):
-    m = params[code]
-    if code == "PRECTOTCORR":
-        m = F.coalesce(params["PRECTOTCORR"], params["PRECTOT"])
-    return F.try_element_at(m, key).alias(code)
+def _values(params, code: str, keys):
+    """The values of a parameter for ``keys``, in their order; null where it lacks the key.
+
+    Parameters of a payload nearly always have the same keys in the same order, so their values are taken as they
+    stand; only others are searched key by key.
+    """
+    m = F.coalesce(params[code], params["PRECTOT"]) if code == "PRECTOTCORR" else params[code]
+    return (F.when(F.map_keys(m) == keys, F.map_values(m))
+            .otherwise(F.transform(keys, lambda k: F.try_element_at(m, k))).alias(code))
 
 
-def _flatten(payloads: DataFrame, grain: str) -> DataFrame:
+def _flatten(payloads: DataFrame, grain: str, *extra: str) -> DataFrame:
+    """One row per payload and key of its T2M map (``_k``), with columns ``extra`` of the payload."""
     ok = payloads.filter((F.col("grain") == grain) & F.col("properties").isNotNull())
     params = F.col("properties.parameter")
-    keyed = ok.select("payload_id", "pays", "ville", F.col("properties.parameter").alias("_p"),
-                      F.explode(F.map_keys(params["T2M"])).alias("_k"))
-    p = F.col("_p")
-    return keyed.select("payload_id", "_k", "ville", "pays",
-                        *[_code_value(p, c, F.col("_k")) for c in RAW_CODES])
+    keys = F.map_keys(params["T2M"])
+    columns = ok.select("payload_id", "ville", "pays", *extra, keys.alias("_k"), *[_values(params, c, keys) for c in RAW_CODES])
+    return columns.select("payload_id", "ville", "pays", *extra, F.inline(F.arrays_zip("_k", *RAW_CODES)))
+
 
+def power_hourly_flatten(payloads: DataFrame, *extra: str) -> DataFrame:
+    """One wide row per hourly payload and key of its T2M map; ``date`` is the key text.
 
-def power_hourly_flatten(payloads: DataFrame) -> DataFrame:
-    """One wide row per hourly payload and key of its T2M map; ``date`` is the key text."""
-    return _flatten(payloads, "hourly").withColumnRenamed("_k", "date").select(
-        "payload_id", "date", "ville", "pays", *RAW_CODES)
+    ``extra`` names further payload columns to carry along.
+    """
+    return _flatten(payloads, "hourly", *extra).withColumnRenamed("_k", "date").select(
+        "payload_id", "date", "ville", "pays", *RAW_CODES, *extra)
 
 
 def power_daily_flatten(payloads: DataFrame) -> DataFrame:
@@ -157,11 +163,6 @@ def read_landed_payloads(spark, landing: str) -> DataFrame:
     return df.withColumn("properties", F.from_json("body", PROPERTIES_SCHEMA))
 
 
-def payload_stats(payloads: DataFrame) -> DataFrame:
-    """Keys per payload, to size request windows (map lookups are linear in keys)."""
-    return payloads.select("payload_id", F.size(F.map_keys("properties.parameter.T2M")).alias("n_keys"))
-
-
 def hourly_from_payloads(payloads: DataFrame, before: dt.datetime | None = None,
                          codes: Sequence[str] = RAW_CODES) -> DataFrame:
     """Successful hourly payloads fetched before ``before``, flattened to raw hourly rows."""

@@ -54,6 +54,38 @@ def test_scheduled_load_rerun_inserts_nothing(spark, base):
     assert spark.read.parquet(out + "/quarantine").filter(F.col("error_code").isNull()).count() == 0
 
 
+def test_stopped_load_ends_as_an_undisturbed_one(spark, base, monkeypatch):
+    pay, sites, stored = (read_table(spark, base, n) for n in ("power_payloads", "weather_sites", "meteo_data"))
+    middle = pay.approxQuantile("payload_id", [0.5], 0.0)[0]
+    early = pay.filter(F.col("payload_id") <= middle)
+    clear, stopped = work_dir(spark, "test-load"), work_dir(spark, "test-load")
+
+    def fail(*_):
+        raise RuntimeError("stopped for the test")
+
+    for out in (clear, stopped):
+        if out == stopped:
+            with monkeypatch.context() as m:
+                m.setattr(tables, "insert_missing", fail)
+                with pytest.raises(RuntimeError, match="stopped for the test"):
+                    jobs.scheduled_hourly_load(spark, early, sites, stored, out)
+        jobs.scheduled_hourly_load(spark, pay if out == stopped else early, sites, stored, out)
+        jobs.scheduled_hourly_load(spark, pay, sites, stored, out)
+        assert jobs.scheduled_hourly_load(spark, pay, sites, stored, out).count() == 0
+    for table in ("meteo_data", "quarantine", "audit"):
+        one, other = (sorted(map(repr, spark.read.parquet(f"{out}/{table}").collect())) for out in (clear, stopped))
+        assert one == other, table
+
+
+def test_appending_the_same_rows_again_adds_nothing(spark, base):
+    stored, rows = read_table(spark, base, "meteo_data"), clean.clean_observations(read_table(spark, base, "hourly_raw"))
+    store = work_dir(spark, "test-append") + "/meteo_data"
+    first = jobs.append_missing(spark, stored, rows, store).count()
+    assert first > 0
+    assert jobs.append_missing(spark, stored, rows, store).count() == 0
+    assert spark.read.parquet(store).count() == first
+
+
 def test_star_integrity_and_conformed_aggregates(spark, base):
     obs = read_table(spark, base, "meteo_data")
     written = jobs.star_load(spark, obs, work_dir(spark, "test-star"))

@@ -17,8 +17,14 @@ from sirocco.llm.storage import small_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found, and fill in missing languages."""
+    """Drop documents in which no language can be found, and fill in missing languages.
+
+    Without labelled texts no language can be learned. Then only documents without letters are dropped, and the
+    others stay without a language.
+    """
     model = language_id.train(language_id.training_sample(docs, "text", "lang", "doc_id"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language_of(model, "text"))
     kept = (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found"))

@@ -4,6 +4,10 @@ Texts are normalised to lower-case words without punctuation. A passage is a
 run of as many words as a template has, anywhere in the text; runs are only
 tried where their bigrams can reach the required likeness, and templates that
 are too long for a text are left out from the start.
+
+Notices of different licences can differ in one word. So a passage must also
+name the same licence, conditions and version as the template, counting what
+directly follows the passage.
 """
 
 from __future__ import annotations
@@ -19,6 +23,31 @@ from pyspark.sql import functions as F
 from sirocco.llm.license_texts import TEMPLATES
 
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+VERSION = re.compile(r"(v?)([0-9])(\.[0-9])?(?:\.0)*")
+NAMES = frozenset(["mit", "isc", "bsd", "apache", "mozilla", "general", "cc", "creative"])
+VARIANTS = {"lesser": "lesser", "affero": "affero", "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd"}
+#: Pairs of words of which the second names a variant.
+VARIANT_PAIRS = {("by", "sa"): "sa", ("nc", "sa"): "sa", ("by", "nc"): "nc", ("by", "nd"): "nd", ("nc", "nd"): "nd",
+                 ("share", "alike"): "sa", ("non", "commercial"): "nc", ("no", "derivative"): "nd",
+                 ("no", "derivatives"): "nd", ("library", "general"): "library"}
+#: Words that can stand between a licence's name and its conditions or version.
+LINKS = frozenset(["version", "v", "license", "licence", "share", "non", "no", "works"])
+
+
+def marks(words: list[str]) -> dict[int, set[tuple[str, str]]]:
+    """By place, the words that name a licence, a variant of it or a version.
+
+    Versions have one decimal place. A single digit is one only after ``version`` or ``v``.
+    """
+    found = defaultdict(set)
+    for i, (before, word) in enumerate(zip(["", *words], words)):
+        if word in NAMES:
+            found[i].add(("name", word))
+        if variant := VARIANTS.get(word) or VARIANT_PAIRS.get((before, word)):
+            found[i].add(("variant", variant))
+        if (v := VERSION.fullmatch(word)) and (v[1] or v[3] or before in ("version", "v")):
+            found[i].add(("version", v[2] + (v[3] or ".0")))
+    return dict(found)
 
 
 class LicenseScanner:
@@ -33,6 +62,12 @@ class LicenseScanner:
             for gram in grams:
                 self.owners[gram].append(i)
         self.starts = {first for first, _ in self.owners}
+        self.marks = [set().union(*marks(w).values()) for _, t in templates if len(w := WORD.findall(t.lower())) > 1]
+        # A notice without a version is one of its own only where others of the same licence have one.
+        versioned = {re.sub(r"-[0-9.]+$", "", name) for (name, _, _), own in zip(self.templates, self.marks)
+                     if any(kind == "version" for kind, _ in own)}
+        self.exact = [{"variant", "version"} if name in versioned or any(kind == "version" for kind, _ in own) else {"variant"}
+                      for (name, _, _), own in zip(self.templates, self.marks)]
 
     def scan(self, text: str | None) -> list[tuple[str, float, int]]:
         """``(licence, Dice coefficient, first word of the passage)`` for each licence found, best passage only."""
@@ -42,13 +77,17 @@ class LicenseScanner:
             if gram[0] in self.starts:
                 for i in self.owners.get(gram, ()):
                     hits[i].append(at)
-        found = []
+        found, marked = [], None
         for i, places in hits.items():
             name, grams, size = self.templates[i]
             # A text of fewer bigrams than this cannot be like the template, nor can one with fewer in common.
             if min(len(words) - 1, len(places)) >= size * self.least / (2 - self.least):
-                found += [(-score, at, end, name) for score, at, end in self._passages(words, grams, size, places)
-                          if score >= self.least]
+                if marked is None:
+                    marked = marks(words)
+                    everywhere = set().union(*marked.values())
+                if self.marks[i] <= everywhere:
+                    found += [(-score, at, end, name) for score, at, end in self._passages(words, grams, size, places)
+                              if score >= self.least and self._names_same(i, words, marked, at, end + 2)]
         # Licences share phrases: a passage counts for the licence that it is most like.
         best: list[tuple[float, int, int, str]] = []
         for passage in sorted(found):
@@ -56,6 +95,14 @@ class LicenseScanner:
                 best.append(passage)
         return sorted((name, -score, at) for score, at, _, name in best)
 
+    def _names_same(self, i: int, words: list[str], marked: dict[int, set[tuple[str, str]]], start: int, end: int) -> bool:
+        """Whether ``words[start:end]``, with the variants and versions that directly follow, name the template's licence."""
+        last = end
+        while last < len(words) and (words[last] in LINKS or any(kind != "name" for kind, _ in marked.get(last, ()))):
+            last += 1
+        found = {mark for at, own in marked.items() if start <= at < last for mark in own if at < end or mark[0] != "name"}
+        return self.marks[i] <= found and not any(kind in self.exact[i] for kind, _ in found - self.marks[i])
+
     def _passages(self, words: list[str], grams: Counter, size: int, places: list[int]) -> Iterator[tuple[float, int, int]]:
         """The Dice coefficient and the ends of each run of bigrams from one in common to another, within the bounds of size."""
         most, need = size * (2 - self.least) / self.least, size * self.least / (2 - self.least)

@@ -120,6 +120,40 @@ def test_licence_notices_inside_texts():
     assert scanner.scan("the license of the driver was under review") == scanner.scan(None) == scanner.scan("") == []
 
 
+GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License
+as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("text", "licence"), [
+    (GNU.format("program", "General", "3"), "GPL-3.0"),
+    (GNU.format("program", "General", "2"), "GPL-2.0"),
+    (GNU.format("library", "Lesser General", "2.1"), "LGPL-2.1"),
+    (GNU.format("library", "Library General", "2"), "LGPL-2.0"),
+    (GNU.format("program", "Affero General", "3"), "AGPL-3.0"),
+    (GNU.format("program", "General", "9"), None),
+    ("This program is licensed under the GNU General Public License v3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL"),
+    ("Licensed under CC BY 4.0. Some more words.", "CC-BY-4.0"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"),
+    ("Licensed under CC BY-SA.", "CC-BY-SA"),
+    ("Licensed under CC BY 7.0.", None),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Germany License.", "CC-BY-SA-3.0"),
+    ("This project is licensed under the terms of the Foo license.", None),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("Released under the MIT License. 2.5 million copies were made.", "MIT"),
+])
+def test_licence_variants_and_versions_are_told_apart(text, licence):
+    for around in ("{}", "Some words before. {} Then others follow."):
+        assert [x[0] for x in license_scan.LicenseScanner().scan(around.format(text))] == [licence] * bool(licence)
+
+
+def test_every_licence_template_finds_its_own_licence():
+    scanner = license_scan.LicenseScanner()
+    assert [(name, 1.0) for name, _ in license_scan.TEMPLATES] == [x[:2] for _, t in license_scan.TEMPLATES for x in scanner.scan(t)]
+
+
 def test_language_of_held_out_texts():
     rng = random.Random(4)
     syllables = {"x": ["the", "ing", "sh", "er"], "y": ["ung", "sch", "ich", "ß"]}

@@ -33,10 +33,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = ngram_join.similar_texts(docs)
-    extra = stored(found.where("doc_id <> component").select("doc_id"), work_dir(spark, "duplicates") + "/ids")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids can be missing or repeated, so each row gets a number of its own first. It is stored, as it could differ when
+    computed again.
+    """
+    folder = work_dir(spark, "duplicates")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder + "/rows")
+    found = ngram_join.similar_texts(rows, key="_row").select("_row", "component")
+    members = stored(found.join(rows.select("_row", "doc_id"), "_row"), folder + "/members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    groups = members.groupBy("component").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    extra = members.join(groups, "component").where(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(stored(extra, folder + "/extra"), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,3 +10,11 @@ def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == sorted(rows[:2])
+
+
+def test_one_of_similar_documents_stays_with_missing_and_repeated_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(None, a), (None, a), (7, b), (7, b), (7, c + " more"), (9, c), (3, b), (None, c), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (3, b), (7, c + " more"), (5, "")], key=str)

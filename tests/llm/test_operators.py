@@ -79,7 +79,7 @@ def test_sketches_merge_and_estimate_containment(spark):
     rows = [(0, " ".join(words)), (1, " ".join(words[:1000])), (2, "a b"), (3, ""), (4, None)]
     df = scaled_sketch.with_sketch(spark.createDataFrame(rows, "id long, text string"), "text", "s")
     s = {r.id: r.s for r in df.collect()}
-    assert 400 < len(s[0]) < 600 and len(s[2]) == 1 and s[3] == s[4] == []
+    assert 1900 < len(s[0].hashes) < 2100 and len(s[2].hashes) == 1 and s[3].hashes == s[4].hashes == []
     pair = df.where("id = 0").selectExpr("s a").crossJoin(df.where("id = 1").selectExpr("s b"))
     from pyspark.sql import functions as F
     row = pair.select(scaled_sketch.containment(F.col("a"), F.col("b")).alias("c"),
@@ -87,6 +87,16 @@ def test_sketches_merge_and_estimate_containment(spark):
     assert row.c == 1.0 and row.m == s[0]
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    words = [f"w{i}" for i in range(4000)]
+    pairs = [(i, " ".join(words[i:i + 14]), " ".join(words[max(0, i - n):i + n])) for i in range(0, 2000, 40) for n in (20, 2000)]
+    df = spark.createDataFrame(pairs, "id long, short string, long string")
+    df = scaled_sketch.with_sketch(scaled_sketch.with_sketch(df, "short", "a"), "long", "b")
+    found = [r[0] for r in df.select(scaled_sketch.containment(df.a, df.b)).collect()]
+    # Ten hashes of which half count: one text in a thousand has none.
+    assert set(found) <= {1.0, None} and found.count(None) < 3
+
+
 def test_mix_meets_targets_and_bounds(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "b", "b", "b", None]), "w " * rng.randint(0, 900)) for i in range(400)]

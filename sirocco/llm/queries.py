@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.io import read_table, work_dir
-from sirocco.llm import (language_id, license_scan, multi_index, ngram_join, sequence_packing, source_mix, token_blocks,
-                         web_archive)
+from sirocco.llm import (language_id, lexical_search, license_scan, metric_tree, multi_index, ngram_join, sequence_packing,
+                         source_mix, token_blocks, web_archive, whitening)
 
 
 def tokenizer_file(name: str) -> str:
@@ -75,3 +75,21 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     packages = web_archive.write_archives(read_table(spark, base, "pages"), work_dir(spark, "archives"))
     return web_archive.read_archives(packages, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's coordinates along the 16 leading components of all, each with variance one."""
+    return whitening.whitened_vectors(read_table(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def documents_for_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark passage best."""
+    found = lexical_search.ranked_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def largest_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten other vectors with the largest inner product for every hundredth vector."""
+    vectors = read_table(spark, base, "embeddings")
+    found = metric_tree.largest_products(vectors, vectors.where("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

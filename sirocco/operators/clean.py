@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirocco.functions.timekeys import hourly_key_parts
-from sirocco.schemas import FILL_GUARD, LOAD_COLUMNS, MEASURES, RAW_CODES, STORED_NAMES
+from sirocco.schemas import FILL_GUARD, LOAD_COLUMNS, RAW_CODES, STORED_NAMES
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType)
 
@@ -118,6 +118,12 @@ def clean_observations(raw: DataFrame, key: str = "date",
     return conform_schema(rename_measures(in_range))
 
 
+def clean_with_arrival(raw: DataFrame) -> DataFrame:
+    """Rows that meet the rules of :func:`clean_observations`, repeats included, with their arrival time."""
+    split = split_date_hour(raw.select("date", "ville", "pays", *RAW_CODES, "ingested_at"), keep_key_as=None, with_ts=False)
+    return rename_measures(filter_valid_range(drop_incomplete(split)))
+
+
 REJECT_RULES = ["BAD_KEY", "UNKNOWN_SITE", "MISSING", "OUT_OF_RANGE"]
 
 
@@ -170,8 +176,3 @@ def drop_stored_duplicates(stored: DataFrame, id_col: str = "id") -> DataFrame:
     """Keep one of each set of stored rows equal in all columns but the id: the smallest id."""
     others = [c for c in stored.columns if c != id_col]
     return stored.groupBy(*others).agg(F.min(id_col).alias(id_col)).select(*stored.columns)
-
-
-def stored_measures_struct() -> Column:
-    """The 11 measures as a struct, comparable in stored column order."""
-    return F.struct(*[F.col(m) for m in MEASURES])

@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirocco.operators.tables import assign_ids, next_id
+
 # Month and weekday names for the time dimension, January..December and Monday..Sunday.
 MONTH_NAMES = {
     "en": ["January", "February", "March", "April", "May", "June", "July", "August",
@@ -99,33 +101,28 @@ def fact_lookup_join(obs: DataFrame, dims: Mapping[str, DataFrame],
                        F.col("_air").alias("temperature_air"))
 
 
-def dense_ids(members: DataFrame, order: list[str], id_col: str) -> DataFrame:
-    """Number distinct members 1, 2, ... in ascending order of ``order``.
+def conformed_dimensions(obs: DataFrame, locale: str = "en", known: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Distinct members of the three dimensions with dense ids in natural-key order.
 
-    Uses the distributed sort-based numbering of :func:`tables.assign_ids`, so
-    no single task ever holds all members, however large the catalogue grows.
+    With ``known`` dimensions, only the members that they lack, with ids that continue after theirs.
     """
-    from sirocco.operators.tables import assign_ids
-    return assign_ids(members, order, start=1, id_col=id_col)
-
-
-def conformed_dimensions(obs: DataFrame, locale: str = "en") -> dict[str, DataFrame]:
-    """Distinct members of the three dimensions with dense ids in natural-key order."""
-    loc = obs.select(F.lower("pays").alias("pays"), "ville").distinct()
-    a = time_attributes(F.col("date"), locale)
-    tim = (obs.select(a["date_key"].alias("date_key"), "heure").distinct())
-    tim = dense_ids(tim, ["date_key", "heure"], "id")
-    d = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
-    ta = time_attributes(d, locale)
-    tim = tim.select("id", "date_key", "heure", *[ta[k].alias(k) for k in
-                     ("annee", "mois", "nom_mois", "jours", "jours_semaine", "nom_jours")])
-    wet = obs.select("temperature_humide").distinct()
-    return {
-        "dim_location": dense_ids(loc, ["pays", "ville"], "id").select("id", "pays", "ville"),
-        "dim_temps": tim,
-        "dim_temperature_humide": dense_ids(wet, ["temperature_humide"], "id")
-        .select("id", "temperature_humide"),
-    }
+    members = {
+        "dim_location": obs.select(F.lower("pays").alias("pays"), "ville"),
+        "dim_temps": obs.select(time_attributes(F.col("date"), locale)["date_key"].alias("date_key"), "heure"),
+        "dim_temperature_humide": obs.select("temperature_humide")}
+    found = {}
+    for name, rows in members.items():
+        keys, start = rows.columns, 1
+        rows = rows.distinct()
+        if known:
+            held = known[name].select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            rows, start = rows.join(held, same, "left_anti"), next_id(known[name])
+        found[name] = assign_ids(rows, keys, start=start)
+    attributes = time_attributes(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), locale)
+    found["dim_temps"] = found["dim_temps"].select("id", "date_key", "heure", *[
+        attributes[k].alias(k) for k in ("annee", "mois", "nom_mois", "jours", "jours_semaine", "nom_jours")])
+    return found
 
 
 def conformed_fact(obs: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

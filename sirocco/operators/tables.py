@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sirocco.io import cut_lineage
 from sirocco.schemas import LOAD_COLUMNS, MEASURES, RAW_CODES, STORED_COLUMNS
@@ -31,6 +32,12 @@ def catalogue_names(rows: DataFrame, sites: DataFrame) -> DataFrame:
             .select("date", "ville", F.col("_cat_pays").alias("pays"), *RAW_CODES))
 
 
+def catalogue_keys(sites: DataFrame) -> DataFrame:
+    """``(_pl, ville, site_id, site_pays)``: one catalogue site per lower-case pays and ville, the smallest id."""
+    return (sites.groupBy(F.lower("pays").alias("_pl"), "ville").agg(F.min(F.struct("site_id", "pays")).alias("s"))
+            .select("_pl", "ville", F.col("s.site_id").alias("site_id"), F.col("s.pays").alias("site_pays")))
+
+
 def next_id(stored: DataFrame, id_col: str = "id") -> int:
     """Largest stored id + 1 (1 for an empty table)."""
     mx = stored.agg(F.max(id_col)).first()[0]
@@ -108,31 +115,65 @@ def latest_per_site_hour(rows: DataFrame, arrival: str = "ingested_at") -> DataF
     return best.select(*SITE_HOUR, *[F.col("_b." + c).alias(c) for c in [*MEASURES, "pays"]])
 
 
-def merge_upsert(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one reading per site-hour into the stored table.
+#: Repair of stored fill values by readings delivered later.
+REPAIR_FILLS = "stored.temperature_air = -999 and delivered.temperature_air <> -999"
+
+
+def merge(stored: DataFrame, delivered: DataFrame, update: str | None = "true", insert: str | None = "true") -> DataFrame:
+    """The stored table after merging ``delivered``, one reading per site-hour, with a column ``change``.
+
+    ``update`` and ``insert`` are SQL conditions on the rows ``stored`` and ``delivered``, or None to leave that
+    branch out; a comparison with null is not met. A stored row of a delivered site-hour that meets ``update`` takes
+    all measures and keeps its other columns (``change`` is ``updated``). Delivered rows without a stored site-hour
+    that meet ``insert``, which sees only ``delivered``, are added (``inserted``) with ids after the largest stored
+    one, in order of date, heure, pays, ville. Every other stored row stays as it is.
+    """
+    delivered = cut_lineage(delivered)
+    merged = stored.select(*STORED_COLUMNS, F.lit(None).cast("string").alias("change"))
+    if update is not None:
+        old, new = with_site_hour_key(stored).alias("stored"), delivered.withColumn("_found", F.lit(True)).alias("delivered")
+        same = [F.col(f"stored.{c}") == F.col(f"delivered.{c}") for c in SITE_HOUR]
+        met = F.coalesce(F.col("delivered._found") & F.expr(update), F.lit(False))
+        joined = old.join(new, same, "left").withColumn("_met", met)
+        merged = joined.select(
+            *[F.when(F.col("_met"), F.col(f"delivered.{c}")).otherwise(F.col(f"stored.{c}")).alias(c) if c in MEASURES
+              else F.col(f"stored.{c}") for c in STORED_COLUMNS], F.when(F.col("_met"), "updated").alias("change"))
+    if insert is not None:
+        absent = delivered.join(stored_site_hours(_date_window(delivered, stored)), SITE_HOUR, "left_anti")
+        fresh = absent.alias("delivered").where(F.expr(insert)).select(*LOAD_COLUMNS)
+        fresh = assign_ids(fresh, ["date", "heure", "pays", "ville"], start=next_id(stored))
+        merged = merged.unionByName(fresh.withColumn("change", F.lit("inserted")))
+    return merged
+
+
+def write_merged(merged: DataFrame, target: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a merged table to the new folder ``target``; returns it and the rows updated and inserted.
+
+    The rows are counted while they are written, so the merge runs once.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.col("change") == c).alias(c) for c in ("updated", "inserted")]
+    merged.observe(seen, *counts).drop("change").write.parquet(target)
+    return merged.sparkSession.read.parquet(target), seen.get
+
+
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Create the table ``name`` of Spark's catalogue, and its database, if absent."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
+
+
+def reload_table(rows: DataFrame, name: str) -> DataFrame:
+    """Replace all that the table ``name`` holds by ``rows``, which must not be read from it; returns the table.
 
-    Returns (table after the merge, counts). Stored rows of a matched
-    site-hour take the source's measures and keep their ids and names;
-    unmatched stored rows are unchanged; unmatched source rows are inserted
-    with ids after the largest stored id in order of date, heure, pays, ville.
+    The table is created if absent and stays, empty, when there are no rows.
     """
-    latest = latest.persist()
-    src = latest.select(*SITE_HOUR, *[F.col(m).alias("_s_" + m) for m in MEASURES],
-                        F.col("pays").alias("_s_pays"))
-    tgt = with_site_hour_key(stored)
-    joined = tgt.join(src, SITE_HOUR, "left")
-    matched = F.col("_s_" + MEASURES[0]).isNotNull() | F.col("_s_" + MEASURES[-1]).isNotNull()
-    updated = joined.withColumn("_matched", matched).select(
-        "id", "ville", "pays",
-        *[F.when(F.col("_matched"), F.col("_s_" + m)).otherwise(F.col(m)).alias(m) for m in MEASURES],
-        "date", "heure", "_matched")
-    fresh = latest.join(stored_site_hours(_date_window(latest, stored)), SITE_HOUR, "left_anti")
-    inserted = assign_ids(fresh.select(*LOAD_COLUMNS), ["date", "heure", "pays", "ville"],
-                          start=next_id(stored)).withColumn("_matched", F.lit(False))
-    merged = updated.unionByName(inserted.withColumn("_inserted", F.lit(True)), allowMissingColumns=True)
-    counts = merged.agg(F.count_if(F.col("_matched")).alias("updated"),
-                        F.count_if(F.coalesce(F.col("_inserted"), F.lit(False))).alias("inserted"))
-    return merged.select(*STORED_COLUMNS), counts
+    spark = rows.sparkSession
+    ensure_table(spark, name, rows.schema)
+    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 def delete_by_key(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -211,8 +252,12 @@ def select_sites(sites: DataFrame, countries: Sequence[str]) -> tuple[DataFrame,
     return chosen, unknown
 
 
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; a column one side lacks becomes null."""
+def union_batches(frames: Sequence[DataFrame], empty: DataFrame | None = None) -> DataFrame:
+    """UNION ALL by column name; a column one side lacks becomes null. Without frames, the table ``empty``."""
+    if not frames:
+        if empty is None:
+            raise ValueError("without frames, union_batches needs the table to return")
+        return empty
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

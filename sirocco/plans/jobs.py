@@ -14,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirocco.operators import clean, ml, star, stats, tables
-from sirocco.schemas import DAILY_MEASURES, DAILY_SCHEMA, RAW_CODES, STORED_COLUMNS
-from sirocco.sources import power
+from sirocco.io import cut_lineage
+from sirocco.operators import clean, ml, series, star, stats, tables
+from sirocco.schemas import DAILY_MEASURES, DAILY_SCHEMA, MEASURES, RAW_CODES, STORED_COLUMNS
+from sirocco.sources import archive, power
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -178,6 +179,71 @@ def scheduled_hourly_load(spark: SparkSession, payloads: DataFrame, sites: DataF
     return inserted.select(*STORED_COLUMNS)
 
 
+def land_answers(requests: DataFrame, out: str, fetcher, **options) -> DataFrame:
+    """Fetch all requests and keep every answer, failures included, as raw JSON lines under ``out``; returns them.
+
+    The service is asked while the files are written, so once. ``options`` go to :func:`power.fetch_payloads`.
+    """
+    folder = f"{out}/run={uuid.uuid4().hex}"
+    fetched = power.fetch_payloads(requests, fetcher, **options)
+    fetched.write.json(folder)
+    return requests.sparkSession.read.schema(fetched.schema).json(folder)
+
+
+def hourly_pull_load(spark: SparkSession, requests: DataFrame, stored: DataFrame, out: str, fetcher, **options) -> DataFrame:
+    """The daily run as one chain: fetch, land, flatten, clean, and add the site-hours that the hourly table lacks.
+
+    Answers are landed in ``out/answers`` before they are parsed, failed requests among them as error rows, and new
+    rows are appended in ``out/meteo_data``. Returns the rows added: none if the table has all site-hours already or
+    no request succeeded.
+    """
+    answers = land_answers(requests, f"{out}/answers", fetcher, **options)
+    rows = power.hourly_from_payloads(power.payloads_from_answers(answers)).drop("payload_id")
+    return append_missing(spark, stored, clean.clean_observations(rows), f"{out}/meteo_data").select(*STORED_COLUMNS)
+
+
+def hourly_table_reload(raw: DataFrame, sites: DataFrame, table: str) -> DataFrame:
+    """Empty the catalogue table ``table``, or create it, and load it anew from all landed hourly rows.
+
+    One row per catalogue site-hour, the latest to arrive, with ids from 1 in order of date, heure, pays, ville.
+    Returns the table.
+    """
+    rows = series.latest_catalogue_hours(clean.clean_with_arrival(raw), sites, MEASURES)
+    loaded = tables.assign_ids(rows, ["date", "heure", "pays", "ville"])
+    return tables.reload_table(loaded.select(*STORED_COLUMNS), table)
+
+
+def archive_daily_load(spark: SparkSession, requests: DataFrame, sites: DataFrame, codes: DataFrame, out: str) -> DataFrame:
+    """Load the archive's overlapping daily responses into ``out/archive_daily``, one row per catalogue site and day.
+
+    Rows without a catalogue site are put aside in ``out/unknown_sites``. A rerun replaces both. Returns the table.
+    """
+    days = archive.archive_daily_flatten(requests).where("day is not null").withColumn("_pl", F.lower("pays"))
+    known = tables.catalogue_keys(sites)
+    unknown = days.join(known, ["_pl", "ville"], "left_anti").drop("_pl")
+    unknown.write.mode("overwrite").parquet(f"{out}/unknown_sites")
+    return tables.write_table(archive.daily_by_site(days.join(known, ["_pl", "ville"]), codes), f"{out}/archive_daily", "overwrite")
+
+
+def star_append(spark: SparkSession, new: DataFrame, out: str) -> DataFrame:
+    """Extend the conformed star under ``out`` with observations that it lacks by ``id``; returns the added fact rows.
+
+    Known dimension members keep their ids and unknown ones are added first, so readers never see a fact row without
+    its members; what a stopped call added is found and not added again. The keys are checked afterwards.
+    """
+    read = lambda: {n: spark.read.parquet(f"{out}/{n}") for n in ("dim_location", "dim_temps", "dim_temperature_humide")}
+    held = spark.read.parquet(f"{out}/meteo_fait").select(F.col("source_id").alias("id"))
+    fresh = cut_lineage(new.join(held, "id", "left_anti"))
+    for name, members in star.conformed_dimensions(fresh, known=read()).items():
+        members.write.mode("append").parquet(f"{out}/{name}")
+    dims = read()
+    added = cut_lineage(star.conformed_fact(fresh, dims))
+    added.write.mode("append").parquet(f"{out}/meteo_fait")
+    report = star.integrity_check(dims, spark.read.parquet(f"{out}/meteo_fait"))
+    report.write.mode("overwrite").parquet(f"{out}/_integrity")
+    return added
+
+
 def hourly_backfill_csv(spark: SparkSession, raw: DataFrame, csv_dir: str,
                         as_of: dt.date = dt.date(2024, 6, 30), lag_days: int = 8, span_days: int = 75) -> DataFrame:
     """Backfill: export a window of raw hourly rows as CSV, read it back, clean it.

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.io import read_table, work_dir
-from sirocco.operators import clean, ml, star, stats, tables
+from sirocco.operators import clean, ml, series, star, stats, tables
 from sirocco.plans import jobs
 from sirocco.schemas import MEASURES, RAW_CODES
-from sirocco.sources import archive, power, snapshots, station_text, station_xml
+from sirocco.sources import archive, json_documents, power, snapshots, station_text, station_xml
 
 DEFAULT_HOST = "https://power.example.invalid"
 
@@ -53,6 +53,49 @@ def humidity_regression_job(spark, base):
     return jobs.humidity_regression_job(spark, _t(spark, base, "daily_series"), work_dir(spark, "regression"))
 
 
+def _recorded(spark: SparkSession, base: str) -> DataFrame:
+    """The scheduled requests of 2024-12-31 with the answers that the service gave to them."""
+    return power.with_recorded_answers(request_plan(spark, base), _t(spark, base, "power_responses"))
+
+
+def fetch_payloads(spark, base):
+    """Every planned request with its answer or its failure, as landed."""
+    return jobs.land_answers(_recorded(spark, base), work_dir(spark, "fetch"), power.replay, arguments=power.REPLAYED)
+
+
+def hourly_pull_load(spark, base):
+    """Rows that one daily run adds to the hourly table, from recorded answers."""
+    return jobs.hourly_pull_load(spark, _recorded(spark, base), _t(spark, base, "meteo_data"), work_dir(spark, "pull"),
+                                 power.replay, arguments=power.REPLAYED)
+
+
+def _new_database(spark: SparkSession, job: str) -> str:
+    """A database of its own in Spark's catalogue, with its tables in a new working folder."""
+    folder = work_dir(spark, job)
+    name = folder.rpartition("/")[2].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    return name
+
+
+def hourly_table_reload(spark, base):
+    """The hourly table after a full refresh from all landed rows."""
+    return jobs.hourly_table_reload(_t(spark, base, "hourly_raw"), _t(spark, base, "weather_sites"),
+                                    _new_database(spark, "reload") + ".meteo_data")
+
+
+def archive_daily_load(spark, base):
+    return jobs.archive_daily_load(spark, _t(spark, base, "archive_requests"), _t(spark, base, "weather_sites"),
+                                   _t(spark, base, "weather_codes"), work_dir(spark, "archive-load"))
+
+
+def star_append(spark, base):
+    """Fact rows that the new site-hours add to the conformed star of the stored ones."""
+    out, stored = work_dir(spark, "star-append"), _t(spark, base, "meteo_data")
+    jobs.conformed_star(spark, stored, out)
+    new = jobs.append_missing(spark, stored, clean.clean_observations(_t(spark, base, "hourly_raw")), out + "/meteo_data")
+    return jobs.star_append(spark, new, out)
+
+
 # --- sources --------------------------------------------------------------------------------
 
 def request_plan(spark, base):
@@ -76,6 +119,15 @@ def archive_daily_flatten(spark, base):
     return archive.archive_daily_flatten(_t(spark, base, "archive_requests"))
 
 
+def json_document_scan(spark, base):
+    """The service's stored answers by the shape that they should have; unreadable ones as text."""
+    shape = {"longitude": ("$.geometry.coordinates[0]", "number"), "latitude": ("$.geometry.coordinates[1]", "number"),
+             "n_parameters": ("$.properties.parameter", "entries"), "n_hours": ("$.properties.parameter.T2M", "entries"),
+             "message": ("$.message", "text")}
+    answers = _t(spark, base, "power_responses").select("response_id", "body")
+    return json_documents.read_documents(answers, "body", shape).drop("body")
+
+
 def raw_payload_landing(spark, base):
     """Payloads landed as raw JSON documents."""
     landing = work_dir(spark, "landing")
@@ -235,22 +287,21 @@ def delete_by_key(spark, base):
 
 def merge_upsert(spark, base):
     """The hourly table after merging the latest delivered reading of every site-hour."""
-    raw = _t(spark, base, "hourly_raw")
-    stored = _t(spark, base, "meteo_data")
-    latest = tables.latest_per_site_hour(clean_with_arrival(raw))
-    merged, counts = tables.merge_upsert(stored, latest)
-    out = work_dir(spark, "merge")
-    merged.write.mode("errorifexists").parquet(out + "/meteo_data")
-    counts.write.mode("overwrite").parquet(out + "/counts")
-    return spark.read.parquet(out + "/meteo_data")
+    return _merged(spark, base, "true", "true")
 
 
-def clean_with_arrival(raw: DataFrame) -> DataFrame:
-    """Cleaned hourly rows that keep their arrival time (``ingested_at``)."""
-    split = clean.split_date_hour(raw.select("date", "ville", "pays", *RAW_CODES, "ingested_at"),
-                                  keep_key_as=None, with_ts=False)
-    kept = clean.filter_valid_range(clean.drop_incomplete(split))
-    return clean.rename_measures(kept)
+def merge_conditional(spark, base):
+    """The hourly table after repairing stored fill temperatures by readings delivered later."""
+    return _merged(spark, base, tables.REPAIR_FILLS, None)
+
+
+def _merged(spark: SparkSession, base: str, update: str | None, insert: str | None) -> DataFrame:
+    latest = tables.latest_per_site_hour(clean.clean_with_arrival(_t(spark, base, "hourly_raw")))
+    merged = tables.merge(_t(spark, base, "meteo_data"), latest, update, insert)
+    out = work_dir(spark, "merge")
+    table, counts = tables.write_merged(merged, out + "/meteo_data")
+    spark.createDataFrame([counts], "updated long, inserted long").write.parquet(out + "/counts")
+    return table
 
 
 def assign_ids(spark, base):
@@ -345,6 +396,20 @@ def approx_site_hours(spark, base):
     return stats.approx_site_hours(_t(spark, base, "hourly_raw"))
 
 
+def gap_refill_plan(spark, base):
+    return series.gap_refill_plan(_t(spark, base, "weather_sites"), _t(spark, base, "meteo_data"))
+
+
+def archive_agreement(spark, base):
+    return series.archive_agreement(_t(spark, base, "archive_requests"), _t(spark, base, "meteo_data"))
+
+
+def complete_hourly_series(spark, base):
+    """Unbroken hourly series of every catalogue site with landed rows."""
+    rows = clean.clean_with_arrival(_t(spark, base, "hourly_raw"))
+    return series.complete_hourly_series(series.latest_catalogue_hours(rows, _t(spark, base, "weather_sites"), MEASURES))
+
+
 def missing_hours_by_site_day(spark, base):
     return stats.missing_hours_by_site_day(_t(spark, base, "meteo_data"))
 

@@ -620,6 +620,151 @@ FROM (SELECT *, CASE WHEN ok THEN body END AS jb
            LATERAL (SELECT v AND json_type(CASE WHEN v THEN body END) = 'OBJECT' AS ok) y)
 """
 
+# Cleaned rows with their arrival, one per site-hour: the latest.
+_LATEST = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT ville, pays, {_RENAME}, k_date AS date, k_heure AS heure, lower(pays) AS pl,
+           row_number() OVER (PARTITION BY lower(pays), ville, k_date, k_heure
+                              ORDER BY ingested_at DESC, {_STORED}) AS rn
+    FROM ({_SPLIT})
+    WHERE k_ok AND ville IS NOT NULL AND pays IS NOT NULL AND NOT ({_MISSING_CODES})
+      AND T2MWET >= -30 AND RH2M >= -30) WHERE rn = 1
+"""
+
+_SITES = "SELECT DISTINCT ON (lower(pays), ville) *, lower(pays) AS pl FROM weather_sites ORDER BY lower(pays), ville, site_id"
+
+HOURLY_TABLE_RELOAD_SQL = f"""
+SELECT row_number() OVER (ORDER BY l.date, l.heure, s.pays, l.ville) AS id, l.ville, s.pays,
+       {', '.join('l.' + c for c in _STORED.split(', '))}, l.date, l.heure
+FROM ({_LATEST}) l JOIN ({_SITES}) s ON l.pl = s.pl AND l.ville = s.ville
+"""
+
+MERGE_CONDITIONAL_SQL = f"""
+SELECT m.id, m.ville, m.pays,
+       {', '.join(f'CASE WHEN l.ville IS NOT NULL THEN l.{c} ELSE m.{c} END AS {c}' for c in _STORED.split(', '))},
+       m.date, m.heure
+FROM meteo_data m LEFT JOIN ({_LATEST}) l
+  ON lower(m.pays) = l.pl AND m.ville = l.ville AND m.date = l.date AND m.heure = l.heure
+     AND m.temperature_air = -999 AND l.temperature_air <> -999
+"""
+
+GAP_REFILL_PLAN_SQL = """
+WITH s AS (
+  SELECT w.site_id, w.pays, w.ville, m.date, m.heure
+  FROM weather_sites w JOIN meteo_data m ON lower(m.pays) = lower(w.pays) AND m.ville = w.ville),
+d AS (SELECT site_id, date, count(DISTINCT heure) AS n FROM s GROUP BY ALL),
+r AS (SELECT site_id, any_value(pays) AS pays, any_value(ville) AS ville, min(date) AS a, max(date) AS b FROM s GROUP BY 1),
+e AS (SELECT *, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS date FROM r),
+short AS (
+  SELECT e.*, 24 - coalesce(n, 0) AS missing,
+         count(*) FILTER (coalesce(n, 0) = 24) OVER (PARTITION BY e.site_id ORDER BY e.date) AS run
+  FROM e LEFT JOIN d USING (site_id, date))
+SELECT site_id, pays, ville, strftime(min(date), '%Y%m%d') AS start_date, strftime(max(date), '%Y%m%d') AS end_date,
+       CAST(count(*) AS INT) AS n_days, CAST(sum(missing) AS BIGINT) AS missing_hours
+FROM short WHERE missing > 0 GROUP BY site_id, pays, ville, run
+"""
+
+ARCHIVE_AGREEMENT_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (request_id, pays, ville, day) * FROM ({ARCHIVE_DAILY_FLATTEN_SQL})
+           WHERE day IS NOT NULL ORDER BY request_id, pays, ville, day, pos),
+a AS (SELECT lower(pays) AS pays, ville, day, arg_max(struct_pack(h := temperature_2m_max, l := temperature_2m_min), request_id) AS v
+      FROM f WHERE NOT coalesce({_isnan('temperature_2m_max')}, true) AND NOT coalesce({_isnan('temperature_2m_min')}, true)
+      GROUP BY ALL),
+h AS (SELECT lower(pays) AS pays, ville, date AS day, max(temperature_air) AS h, min(temperature_air) AS l
+      FROM meteo_data WHERE temperature_air <> -999 AND NOT {_isnan('temperature_air')}
+      GROUP BY ALL HAVING count(DISTINCT heure) = 24)
+SELECT pays, ville, count(*) AS n_days, avg(v.h - h) AS max_bias, avg(abs(v.h - h)) AS max_mae,
+       avg(v.l - l) AS min_bias, avg(abs(v.l - l)) AS min_mae
+FROM a JOIN h USING (pays, ville, day) GROUP BY ALL
+"""
+
+
+def _completed(c: str) -> str:
+    """A measure of the hourly series, and whether its value was calculated."""
+    line = f"(a_{c}.v + (b_{c}.v - a_{c}.v) * (h - a_{c}.h) / (b_{c}.h - a_{c}.h))"
+    return f"CASE WHEN {c} IS NULL AND b_{c}.h - a_{c}.h <= 7 THEN {line} END AS f_{c}"
+
+
+def _neighbours(c: str) -> str:
+    point = f"CASE WHEN {c} IS NOT NULL THEN struct_pack(h := h, v := {c}) END"
+    return (f"last_value({point} IGNORE NULLS) OVER (w ROWS UNBOUNDED PRECEDING) AS a_{c}, "
+            f"first_value({point} IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b_{c}")
+
+
+_SERIES = ["temperature_air", "humidite_relative", "temperature_humide"]
+COMPLETE_HOURLY_SERIES_SQL = f"""
+WITH r AS (SELECT pays, ville, date_diff('hour', TIMESTAMP '1970-01-01', date + CAST(heure AS TIME)) AS h,
+                  {', '.join(f'nullif({c}, -999) AS {c}' for c in _SERIES)}
+           FROM ({HOURLY_TABLE_RELOAD_SQL})),
+e AS (SELECT pays, ville, unnest(generate_series(min(h), max(h))) AS h FROM r GROUP BY 1, 2),
+s AS (SELECT e.*, r.ville IS NOT NULL AS stored, {', '.join(_SERIES)}
+      FROM e LEFT JOIN r ON e.pays = r.pays AND e.ville = r.ville AND e.h = r.h),
+n AS (SELECT *, {', '.join(map(_neighbours, _SERIES))} FROM s WINDOW w AS (PARTITION BY pays, ville ORDER BY h)),
+f AS (SELECT *, {', '.join(map(_completed, _SERIES))} FROM n)
+SELECT pays, ville, CAST(TIMESTAMP '1970-01-01' + to_hours(h) AS DATE) AS date, printf('%02d:00:00', h % 24) AS heure,
+       {', '.join(f'coalesce({c}, f_{c}) AS {c}' for c in _SERIES)}, stored,
+       CAST({' + '.join(f'(f_{c} IS NOT NULL)::INT' for c in _SERIES)} AS INT) AS n_filled
+FROM f
+"""
+
+_ARCHIVE = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum", "windspeed_10m_max", "windgusts_10m_max",
+            "winddirection_10m_dominant", "shortwave_radiation_sum", "et0_fao_evapotranspiration", "cloudcover_max", "weathercode"]
+ARCHIVE_DAILY_LOAD_SQL = f"""
+WITH m AS (
+  SELECT site_id, day,
+    {', '.join(f"arg_max({c}, request_id * 1000000 - pos) FILTER (NOT coalesce({_isnan(c)}, true)) AS {c}" for c in _ARCHIVE)},
+    count(DISTINCT request_id) AS n_requests
+  FROM ({ARCHIVE_DAILY_FLATTEN_SQL}) d JOIN ({_SITES}) s ON lower(d.pays) = s.pl AND d.ville = s.ville
+  WHERE day IS NOT NULL GROUP BY ALL),
+c AS (SELECT DISTINCT ON (code) code, label_en, true AS hit FROM weather_codes)
+SELECT m.* EXCLUDE (n_requests), CASE WHEN c.hit THEN c.label_en ELSE 'unknown' END AS weather_label, n_requests
+FROM m LEFT JOIN c ON m.weathercode IS NOT DISTINCT FROM c.code
+"""
+
+
+def _of_type(path: str, kinds: str, cast: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN ({kinds}) THEN CAST(json_extract_string(doc, '{path}') AS {cast}) END"
+
+
+_NUMBERS = "'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'"
+
+
+def _n_entries(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') = 'OBJECT' THEN CAST(len(json_keys(doc, '{path}')) AS INT) END"
+
+
+JSON_DOCUMENT_SCAN_SQL = f"""
+SELECT response_id, doc IS NOT NULL AS readable, CASE WHEN doc IS NULL THEN body END AS unreadable_text,
+       {_of_type('$.geometry.coordinates[0]', _NUMBERS, 'DOUBLE')} AS longitude,
+       {_of_type('$.geometry.coordinates[1]', _NUMBERS, 'DOUBLE')} AS latitude,
+       {_n_entries('$.properties.parameter')} AS n_parameters, {_n_entries('$.properties.parameter.T2M')} AS n_hours,
+       {_of_type('$.message', "'VARCHAR'", 'VARCHAR')} AS message
+FROM (SELECT *, CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END AS doc
+      FROM power_responses WHERE body IS NOT NULL)
+"""
+
+
+def _readings(code: str) -> str:
+    at = f"json_extract(doc, '$.properties.parameter.{code}')"
+    return f"CASE WHEN json_type({at}) = 'OBJECT' THEN CAST({at} AS MAP(VARCHAR, JSON)) END AS m_{code}"
+
+
+def _reading(code: str) -> str:
+    value = f"CASE WHEN json_type(m_{code}[k]) IN ({_NUMBERS}) THEN CAST(CAST(m_{code}[k] AS VARCHAR) AS DOUBLE) END"
+    return f"CASE WHEN m_PRECTOTCORR IS NULL THEN {_reading('PRECTOT')} ELSE {value} END" if code == "PRECTOTCORR" else value
+
+
+_ANSWERED = f"""
+  SELECT k AS date, pays, ville, NULL AS ingested_at, {', '.join(f'{_reading(c)} AS {c}' for c in _CODES.split(', '))}
+  FROM (
+    SELECT pays, ville, unnest(map_keys(m_T2M)) AS k, COLUMNS('m_.*') FROM (
+      SELECT DISTINCT ON (site_id) pays, ville, {', '.join(map(_readings, [*_CODES.split(', '), 'PRECTOT']))}
+      FROM (SELECT *, body AS doc FROM power_responses) JOIN weather_sites USING (site_id)
+      WHERE start_date = '20241225' AND end_date = '20241226' AND http_status = 200 AND json_valid(body)
+      ORDER BY site_id, response_id))
+"""
+HOURLY_PULL_LOAD_SQL = INSERT_MISSING_SQL.replace("FROM hourly_raw", f"FROM ({_ANSWERED})")
+
 _POWER_FLAT = POWER_HOURLY_FLATTEN_SQL
 _POWER_FLAT_OK = POWER_HOURLY_FLATTEN_SQL.replace("WHERE grain = 'hourly' AND properties IS NOT NULL",
                                                   "WHERE grain = 'hourly' AND properties IS NOT NULL AND http_status = 200")
@@ -627,6 +772,14 @@ UNION_OBSERVATION_SOURCES_SQL = UNION_OBSERVATION_SOURCES_SQL.replace("{power_fl
 SCHEDULED_HOURLY_LOAD_SQL = SCHEDULED_HOURLY_LOAD_SQL.replace("{power_flat_ok}", _POWER_FLAT_OK)
 
 REFERENCE_SQL: dict[str, str] = {
+    "hourly_pull_load": HOURLY_PULL_LOAD_SQL,
+    "hourly_table_reload": HOURLY_TABLE_RELOAD_SQL,
+    "merge_conditional": MERGE_CONDITIONAL_SQL,
+    "json_document_scan": JSON_DOCUMENT_SCAN_SQL,
+    "gap_refill_plan": GAP_REFILL_PLAN_SQL,
+    "archive_agreement": ARCHIVE_AGREEMENT_SQL,
+    "complete_hourly_series": COMPLETE_HOURLY_SERIES_SQL,
+    "archive_daily_load": ARCHIVE_DAILY_LOAD_SQL,
     "cast_station_text": CAST_STATION_TEXT_SQL,
     "quarantine_rows": QUARANTINE_ROWS_SQL,
     "split_date_hour": SPLIT_DATE_HOUR_SQL,

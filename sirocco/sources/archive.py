@@ -26,9 +26,9 @@ def archive_daily_flatten(requests: DataFrame) -> DataFrame:
         F.get(F.col("daily.weathercode"), F.col("_i")).cast("int").alias("weathercode"))
 
 
-def recode_weather_codes(days: DataFrame, codes: DataFrame, locale: str = "en",
-                         default_label: str = "unknown") -> DataFrame:
-    """Label each site-day's weather code in ``locale``; unknown codes get ``default_label``.
+def with_weather_label(days: DataFrame, codes: DataFrame, label: str, locale: str = "en",
+                       default_label: str = "unknown") -> DataFrame:
+    """Add the column ``label``: the text for each row's ``weathercode`` in ``locale``, or ``default_label``.
 
     A null code matches the label row whose code is null; a matched null label
     stays null. The code table holds one row per code; Spark broadcasts it
@@ -40,8 +40,31 @@ def recode_weather_codes(days: DataFrame, codes: DataFrame, locale: str = "en",
            .select(F.col("code").cast("int").alias("_code"), F.col(f"label_{locale}").alias("_label"),
                    F.lit(True).alias("_hit")))
     j = days.join(lab, days["weathercode"].eqNullSafe(lab["_code"]), "left")
-    label = F.when(F.col("_hit"), F.col("_label")).otherwise(F.lit(default_label))
-    return j.select("request_id", "pos", "day", "weathercode", label.alias("label"))
+    text = F.when(F.col("_hit"), F.col("_label")).otherwise(F.lit(default_label))
+    return j.withColumn(label, text).drop("_code", "_label", "_hit")
+
+
+def recode_weather_codes(days: DataFrame, codes: DataFrame, locale: str = "en",
+                         default_label: str = "unknown") -> DataFrame:
+    """Label each site-day's weather code; see :func:`with_weather_label`."""
+    return with_weather_label(days, codes, "label", locale, default_label).select(
+        "request_id", "pos", "day", "weathercode", "label")
+
+
+def daily_by_site(days: DataFrame, codes: DataFrame) -> DataFrame:
+    """Merge flattened archive days that have a ``site_id`` into one row per site and day.
+
+    Requests overlap, and a later one can lack what an earlier one had. So each variable takes its value from the
+    latest request that has one, there from the first position. The weather code is also given in words.
+    """
+    order = F.struct("request_id", -F.col("pos"))
+    latest = lambda v, valid: F.max_by(v, F.when(valid, order)).alias(v)
+    values = [latest(v, F.col(v).isNotNull() & ~F.isnan(v)) for v in ARCHIVE_VARIABLES]
+    merged = (days.where("day is not null").groupBy("site_id", "day")
+              .agg(*values, latest("weathercode", F.col("weathercode").isNotNull()),
+                   F.count_distinct("request_id").alias("n_requests")))
+    return with_weather_label(merged, codes, "weather_label").select(
+        "site_id", "day", *ARCHIVE_VARIABLES, "weathercode", "weather_label", "n_requests")
 
 
 def _whole_months(s, e):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sirocco.functions.timekeys import daily_key_date, utc_date
 from sirocco.io import cut_lineage
 from sirocco.schemas import RAW_CODES, REQUEST_CODES
+from sirocco.sources.json_documents import entries, json_object, number
 
 
 def request_plan(sites: DataFrame, as_of: dt.date, host: str, lag_days: int = 5,
@@ -52,34 +53,77 @@ def _requests(sites: DataFrame, start, end, host: str, grain: str) -> DataFrame:
                         url.alias("url"))
 
 
-FETCH_SCHEMA = ("site_id long, pays string, ville string, url string, http_status int, "
-                "body string, error string, fetched_at timestamp")
+FETCH_SCHEMA = ("site_id long, pays string, ville string, start_date string, end_date string, url string, "
+                "http_status int, ok boolean, body string, error string, fetched_at timestamp")
 
 
-def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], tuple[int, str | None, str | None]],
-                   concurrency: int = 10) -> DataFrame:
-    """Fetch every request with ``fetcher(url) -> (status, body, error)``.
+def fetch_payloads(requests: DataFrame, fetcher: Callable[..., tuple[int | None, str | None, str | None]],
+                   concurrency: int = 10, arguments: Sequence[str] = ("url",)) -> DataFrame:
+    """Fetch every request with ``fetcher(url) -> (status, body, error)``, or with other ``arguments`` of its row.
 
     Requests are spread over ``concurrency`` tasks, which bounds the load on
     the service. A failing request becomes an error row; the others go on.
     Fetching is a side effect: land the result once and parse the landed copy.
     """
+    named = ["site_id", "pays", "ville", "start_date", "end_date", "url"]
+
     def run(batches):
         for pdf in batches:
             out = []
-            for r in pdf.itertuples(index=False):
+            for request, given in zip(pdf[named].itertuples(index=False), pdf[list(arguments)].itertuples(index=False)):
                 try:
-                    status, body, error = fetcher(r.url)
+                    status, body, error = fetcher(*given)
                 except Exception as exc:
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                out.append((r.site_id, r.pays, r.ville, r.url, status, body, error,
-                            pd.Timestamp.now(tz="UTC")))
-            yield pd.DataFrame(out, columns=["site_id", "pays", "ville", "url", "http_status", "body",
-                                             "error", "fetched_at"])
-    return (requests.select("site_id", "pays", "ville", "url").repartition(concurrency)
+                if error is None and status != 200:
+                    error = f"HTTP status {status}"
+                out.append((*request, status, error is None, body, error, pd.Timestamp.now(tz="UTC")))
+            yield pd.DataFrame(out, columns=[*named, "http_status", "ok", "body", "error", "fetched_at"])
+
+    return (requests.select(*dict.fromkeys([*named, *arguments])).repartition(concurrency)
             .mapInPandas(run, FETCH_SCHEMA))
 
 
+REPLAYED = ("answer_status", "answer_body")
+
+
+def with_recorded_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add what the service answered to the same site and window before, for :func:`replay`.
+
+    Of several answers the first readable one with status 200 counts, as for a client that asks again after a
+    failure; if there is none, the first.
+    """
+    usable = (F.col("http_status") == 200) & json_object("body").isNotNull()
+    order = F.struct((~F.coalesce(usable, F.lit(False))).alias("failed"), "response_id")
+    first = (answers.groupBy("site_id", "start_date", "end_date")
+             .agg(F.min_by(F.struct("http_status", "body"), order).alias("a"))
+             .select("site_id", "start_date", "end_date", *[F.col(f"a.{c}").alias(n) for c, n in
+                                                            zip(("http_status", "body"), REPLAYED)]))
+    return requests.join(first, ["site_id", "start_date", "end_date"], "left")
+
+
+def replay(status: float | None, body: str | None) -> tuple[int | None, str | None, str | None]:
+    """A fetcher that gives a request's recorded answer, without a network."""
+    if pd.isna(status):
+        raise LookupError("no recorded answer")
+    return int(status), body, None
+
+
+def payloads_from_answers(answers: DataFrame) -> DataFrame:
+    """Landed answers as hourly payloads, their texts parsed to maps of numbers.
+
+    Each parameter is read on its own: one that is no object is absent, and values that are no numbers are null.
+    """
+    def values(code: str):
+        return F.transform_values(entries(F.col("_document"), f"$.properties.parameter.{code}"), lambda _, x: number(x))
+
+    maps = F.create_map(*[c for code in [*RAW_CODES, "PRECTOT"] for c in (F.lit(code), values(code))])
+    parsed = answers.where("ok").withColumn("_document", json_object("body"))
+    return (parsed.where(F.col("_document").isNotNull())
+            .select(F.lit(None).cast("long").alias("payload_id"), "pays", "ville", F.lit("hourly").alias("grain"),
+                    "http_status", "fetched_at", F.struct(maps.alias("parameter")).alias("properties")))
+
+
 def _values(params, code: str, keys):
     """The values of a parameter for ``keys``, in their order; null where it lacks the key.
 

@@ -116,12 +116,11 @@ def test_integrity_check_finds_orphans_and_duplicates(spark):
     assert out[("orphans", "meteo_fait", "temperature_humide_id")] == 0
 
 
-def test_merge_upsert_updates_and_inserts(spark, base):
+def test_merge_updates_and_inserts(spark, base):
     stored = read_table(spark, base, "meteo_data")
-    latest = tables.latest_per_site_hour(runs.clean_with_arrival(read_table(spark, base, "hourly_raw")))
-    merged, counts = tables.merge_upsert(stored, latest)
-    c = counts.first()
-    assert merged.count() == stored.count() + c.inserted
+    latest = tables.latest_per_site_hour(clean.clean_with_arrival(read_table(spark, base, "hourly_raw")))
+    merged, counts = tables.write_merged(tables.merge(stored, latest), work_dir(spark, "test-merge"))
+    assert merged.count() == stored.count() + counts["inserted"]
     assert merged.select("id").distinct().count() == merged.count()
     assert merged.columns == STORED_COLUMNS
 

@@ -2,9 +2,10 @@
 
 N-grams have one global order, that of their hashes, and each text's set of
 n-grams is cut at fixed points of that order into fragments. Similar texts
-differ in so few n-grams that at least one of their finer fragments is the
-same in both; texts that share such a fragment with another are compared.
-Their overlaps are counted fragment by fragment and summed per pair.
+differ in few n-grams, so many of their finer fragments are equal; texts that
+share too few with any other are left out. The others are compared where they
+share a fragment: their overlaps are counted separately in each of some coarse
+fragments and summed per pair.
 
 Large groups of copies never become all their pairs. Texts with equal sets
 are one representative. In each group that shares a fragment, all members are
@@ -30,14 +31,14 @@ from pyspark.sql import functions as F
 
 from sirocco.io import cut_lineage, work_dir
 from sirocco.llm.components import connected_components
-from sirocco.llm.storage import small_batches, stored
+from sirocco.llm.storage import filtered_joins, small_batches, stored
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 #: Fragments that two similar sets share at least, if all sets that can meet have over 32 n-grams; else it is one.
 #: Texts that only have a passage in common rarely share so many.
 SHARED = 4
-#: Coarse fragments in which the overlaps of candidate pairs are counted.
-FRAGMENTS = 8
+#: Coarse fragments, a power of two, in which the overlaps of candidate pairs are counted.
+FRAGMENTS = 32
 BAND_GROWTH = 1.5
 
 
@@ -107,41 +108,49 @@ class Similarity:
             last += 1
         return range(first, last + 1)
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the fragments of a set, of which two similar sets share ``least`` at least.
+    def signatures(self, grams: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each band of a set: its number, how many fragments a similar set has too at least, and their hashes.
 
-        Two similar sets have equal fragments, but these could be empty in both. A set with so many empty
-        fragments that this can happen also gives its first n-grams in the global order, so many that a similar
-        set that does so too has enough of them.
+        An n-gram that only one of two sets has spoils one fragment at most; all others that are not empty are equal.
+        A set with so few of these that none might be left also gives its first n-grams in the global order, so many
+        that a similar set that does so too has enough of them.
         """
-        found = []
         for number in self.bands(len(grams)) if len(grams) else ():
             differ, fragments = self.band(number)
             place = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
             starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
             tag = np.uint64(2 * number + 1)
-            found.append(_mixed(np.add.reduceat(_mixed(grams + tag), starts) + place[starts]))
-            if len(starts) < differ + self.least(number):
-                first = len(grams) - -(-len(grams) * self.percent // 100) + self.least(number)
-                found.append(_mixed(grams[:first] ^ (tag << np.uint64(40))))
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-
+            found = _mixed(np.add.reduceat(_mixed(grams + tag), starts) + place[starts])
+            equal = len(starts) - differ
+            if equal < self.least(number):
+                equal = self.least(number)
+                first = len(grams) - -(-len(grams) * self.percent // 100) + equal
+                found = np.concatenate([found, _mixed(grams[:first] ^ (tag << np.uint64(40)))])
+            yield number, equal, found
+
+    def to_share(self, grams: np.ndarray) -> tuple[np.ndarray, int]:
+        """All signatures of a set, and how many of them a similar set has at least."""
+        bands = list(self.signatures(grams))
+        return (np.concatenate([found for _, _, found in bands]), min(equal for _, equal, _ in bands)) if bands else (grams, 1)
+
+
+#: A text's number of n-grams, and how many of its hashes others must have too if it is similar to one of them.
+FACTS = np.dtype([("size", np.int64), ("needed", np.int64)])
 PARTS = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()),
                    ("sizes", pa.binary()), ("keys", pa.binary())])
 
 
-def _dealt(ids: list[int], sets: list[np.ndarray], hashed: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+def _dealt(ids: list[int], sets: list[np.ndarray], hashed: list[np.ndarray], needed: list[int], parts: int) -> Iterator[pa.RecordBatch]:
     """One row for each part of the hash range: the ids that have hashes there, how many each, and the hashes.
 
-    A text's set size and a hash of its set go with the part of its id.
+    A text's facts and a hash of its set go with the part of its id.
     """
     ids, lengths = np.array(ids, np.int64), np.array([len(h) for h in hashed])
     every, owner = np.concatenate([*hashed, np.empty(0, np.uint64)]), np.repeat(np.arange(len(ids)), lengths)
     part = (((every >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     every, owner, cuts = every[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1))
-    sizes = np.array([len(s) for s in sets], np.int64)
+    sizes = np.array([(len(s), n) for s, n in zip(sets, needed)], FACTS)
     keys = np.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "S16")
     home = ids % parts
     rows = []
@@ -156,13 +165,13 @@ def _dealt(ids: list[int], sets: list[np.ndarray], hashed: list[np.ndarray], par
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    """All rows of a part in one: the ids with counts, the counts, the hashes; the ids with sizes, the sizes, the keys."""
-    found = [[np.empty(0, t)] for t in (np.int64, np.int32, np.uint64, np.int64, np.int64, "V16")]
+    """All rows of a part in one: the ids with counts, the counts, the hashes; the ids with facts, the facts, the keys."""
+    found = [[np.empty(0, t)] for t in (np.int64, np.int32, np.uint64, np.int64, FACTS, "V16")]
     for batch in batches:
         for row in batch.to_pylist():
             counts, ids = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["ids"], np.int64)
             for column, values in zip(found, (ids[:len(counts)], counts, np.frombuffer(row["hashes"], np.uint64),
-                                              ids[len(counts):], np.frombuffer(row["sizes"], np.int64),
+                                              ids[len(counts):], np.frombuffer(row["sizes"], FACTS),
                                               np.frombuffer(row["keys"], "V16"))):
                 column.append(values)
     return tuple(np.concatenate(column) for column in found)
@@ -187,19 +196,19 @@ def _shared(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the counts of each id. Of ids that come repeatedly, the largest set stays."""
     owners, counts, _, known, sizes, keys = _joined(batches)
-    order = np.lexsort((keys.view("S16") if len(keys) else keys, sizes, known))
+    order = np.lexsort((keys.view("S16") if len(keys) else keys, sizes["size"], known))
     last = np.r_[known[order][1:] != known[order][:-1], True][:len(order)]
     known, sizes, keys = known[order][last], sizes[order][last], keys[order][last]
     shared = np.bincount(np.searchsorted(known, owners), counts, len(known)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(shared), pa.array(sizes),
-                                      pa.array([k.tobytes() for k in keys], pa.binary())], ["id", "shared", "size", "key"])
+    yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(shared), *(pa.array(sizes[f].copy()) for f in FACTS.names),
+                                      pa.array([k.tobytes() for k in keys], pa.binary())], ["id", "shared", *FACTS.names, "key"])
 
 
 def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
-    """``(id, shared, size, key)`` for each row of ``rows (id, value)``.
+    """``(id, shared, size, needed, key)`` for each row of ``rows (id, value)``.
 
-    ``sets_of`` makes a value's set and ``hashes_of`` the hashes to look for; ``shared`` counts those that another
-    row has too. The hash range is cut into parts that tasks handle separately; each row's counts are then summed.
+    ``sets_of`` makes a value's set and ``hashes_of`` the hashes to look for and how many of them are ``needed``;
+    ``shared`` counts those that another row has too. The hash range is cut into parts that tasks handle separately; each row's counts are then summed.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -208,25 +217,31 @@ def shared_hashes(rows: DataFrame, sets_of, hashes_of) -> DataFrame:
         while some := list(itertools.islice(batches, 4)):
             ids = [i for batch in some for i in batch.column(0).to_pylist()]
             sets = [sets_of(v) for batch in some for v in batch.column(1).to_pylist()]
-            yield from _dealt(ids, sets, [hashes_of(s) for s in sets], parts)
+            yield from _dealt(ids, sets, *zip(*(hashes_of(s) for s in sets)), parts)
 
     types = "part int, ids binary, counts binary, hashes binary, sizes binary, keys binary"
     return (rows.select("id", "value").mapInArrow(deal, types).repartition(parts, "part")
             .mapInArrow(functools.partial(_shared, parts=parts), types).repartition(parts, "part")
-            .mapInArrow(_totals, "id long, shared long, size long, key binary"))
+            .mapInArrow(_totals, "id long, shared long, size long, needed long, key binary"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to the pairs ``(a, b)`` the sizes of their sets, how many n-grams they share, and those that only one has.
 
-    Partial overlaps are counted by fragment and summed.
+    Overlaps are counted for each pair and fragment and then summed. Digests tell which fragments are equal, so only
+    the n-grams of the others are moved. No pair has only equal fragments, as different sets have different ids here.
     """
-    side = lambda k: sets.select(F.col("id").alias(k), F.col("size").alias(f"{k}_size"), F.col("fragments").alias(f"{k}_sets"))
-    partial = F.zip_with("a_sets", "b_sets", lambda a, b: F.size(F.array_intersect(a, b)))
-    apart = F.zip_with("a_sets", "b_sets", lambda a, b: F.concat(F.array_except(a, b), F.array_except(b, a)))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "a_size", "b_size", F.aggregate(partial, F.lit(0), lambda total, n: total + n).alias("common"),
-                    F.flatten(apart).alias("apart")))
+    side = lambda k: sets.select(F.col("id").alias(k), F.col("size").alias(f"{k}_size"), F.col("digests").alias(f"{k}_digests"))
+    unequal = F.filter(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda p: F.get("a_digests", p) != F.get("b_digests", p))
+    parts = (pairs.join(side("a"), "a").join(side("b"), "b")
+             .select("a", "b", "a_size", "b_size", F.explode(unequal).alias("part")))
+    grams = sets.select("id", F.posexplode("fragments").alias("part", "grams"))
+    own = lambda k: grams.select(F.col("id").alias(k), "part", F.col("grams").alias(f"{k}_grams"))
+    partial = parts.join(own("a"), ["a", "part"]).join(own("b"), ["b", "part"]).select(
+        "a", "b", "a_size", "b_size", (F.size(F.array_intersect("a_grams", "b_grams")) - F.size("a_grams")).alias("lost"),
+        F.concat(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams")).alias("apart"))
+    return partial.groupBy("a", "b", "a_size", "b_size").agg((F.col("a_size") + F.sum("lost")).alias("common"),
+                                                             F.flatten(F.collect_list("apart")).alias("apart"))
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -245,12 +260,11 @@ def _similar_texts(docs: DataFrame, key: str, text: str, n: int, percent: int) -
     folder = work_dir(spark, "similar-texts")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("value")).where("id is not null")
     grams_of = functools.partial(ngram_set, n=n)
-    known = stored(shared_hashes(rows, grams_of, alike.signatures), folder + "/texts")
+    known = stored(shared_hashes(rows, grams_of, alike.to_share), folder + "/texts")
 
-    classes = (known.where("size > 0").groupBy("key", "size")
-               .agg(F.min("id").alias("class"), F.max("shared").alias("shared"), F.count("*").alias("copies")))
-    enough = F.when(F.col("size") * percent >= 6400, SHARED).otherwise(1)
-    near = stored(classes.where(F.col("shared") >= enough).select(F.col("class").alias("id"), "key"), folder + "/near")
+    classes = stored(known.where("size > 0").groupBy("key", "size", "needed")
+                     .agg(F.min("id").alias("class"), F.max("shared").alias("shared"), F.count("*").alias("copies")), folder + "/classes")
+    near = classes.where("shared >= needed").select(F.col("class").alias("id"), "key")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,35 +275,47 @@ def _similar_texts(docs: DataFrame, key: str, text: str, n: int, percent: int) -
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["id", "value"])
 
-    sets = stored(rows.join(near, "id").select("id", "value", "key").mapInArrow(gather, "id long, value binary"), folder + "/sets")
+    with filtered_joins(spark):
+        sets = stored(rows.join(near, "id").select("id", "value", "key").mapInArrow(gather, "id long, value binary"), folder + "/sets")
     from_bytes = functools.partial(np.frombuffer, dtype=np.uint64)
-    common = shared_hashes(sets, from_bytes, lambda grams: grams).where(F.col("shared") * 100 >= F.col("size") * percent)
-    common = stored(common.select("id", "size", "shared"), folder + "/common")
+    every = lambda grams: (grams, -(-len(grams) * percent // 100))
+    common = stored(shared_hashes(sets, from_bytes, every).where("shared >= needed").select("id", "size", "shared"), folder + "/common")
 
     def fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, size, raw in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = from_bytes(raw)
-                cuts = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1))
-                parts = [grams[a:b].astype(np.int64) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([size]), pa.array([parts], pa.list_(pa.list_(pa.int64())))],
-                                                 ["id", "size", "fragments"])
+                cuts = np.searchsorted(grams >> np.uint64(65 - FRAGMENTS.bit_length()), np.arange(FRAGMENTS + 1))
+                parts = [grams[a:b] for a, b in zip(cuts, cuts[1:])]
+                digests = np.array([xxhash.xxh3_64_intdigest(p.tobytes()) for p in parts], np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i]), pa.array([size]), pa.array([digests.view(np.int64)], pa.list_(pa.int64())),
+                     pa.array([[p.view(np.int64) for p in parts]], pa.list_(pa.list_(pa.int64())))], ["id", "size", "digests", "fragments"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, size, shared, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                signs = alike.signatures(from_bytes(raw)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"sign": signs, "id": [i] * len(signs), "size": [size] * len(signs),
-                                                  "shared": [shared] * len(signs)})
+                for band, needed, signs in alike.signatures(from_bytes(raw)):
+                    yield pa.RecordBatch.from_pydict({
+                        "sign": signs.view(np.int64), "id": [i] * len(signs), "own": [size - shared] * len(signs),
+                        "band": pa.array([band] * len(signs), pa.int32()), "needed": pa.array([needed] * len(signs), pa.int32())})
 
     held = sets.join(common, "id")
     fragments = stored(held.select("id", "size", "value")
-                        .mapInArrow(fragment, "id long, size long, fragments array<array<long>>"), folder + "/fragments")
+                        .mapInArrow(fragment, "id long, size long, digests array<long>, fragments array<array<long>>"), folder + "/fragments")
     signs = stored(held.select("id", "size", "shared", "value")
-                    .mapInArrow(sign, "sign long, id long, size long, shared long"), folder + "/signs")
+                    .mapInArrow(sign, "sign long, id long, own long, band int, needed int"), folder + "/signs")
+
+    # Similar sets have so many signatures in common that one of these is left when each set gives up those that the
+    # most others have, all but one of the number needed. That takes passages that many texts quote out of play.
+    members = signs.groupBy("sign").agg(F.count("*").alias("members")).where("members > 1")
+    commonest = Window.partitionBy("id", "band").orderBy(F.desc("members"), "sign")
+    signs = (signs.join(members, "sign").withColumn("rank", F.row_number().over(commonest)).where("rank >= needed")
+             .select("sign", "id", "own"))
+    signs = stored(signs, folder + "/rare-signs")
 
     similar = lambda common, both: common * 100 >= (both - common) * percent
-    centres = (signs.groupBy("sign").agg(F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "id")).alias("c"),
+    centres = (signs.groupBy("sign").agg(F.min(F.struct("own", "id")).alias("c"),
                                          F.count("*").alias("members"))
                .where("members > 1").select("sign", F.col("c.id").alias("b")))
     pairs = signs.join(centres, "sign").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
@@ -301,9 +327,10 @@ def _similar_texts(docs: DataFrame, key: str, text: str, n: int, percent: int) -
     joined = connected_components(links)
     part = lambda k: joined.select(F.col("node").alias(k), F.col("component").alias(f"{k}_part"))
     own = Window.partitionBy("b", "a")
-    placed = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
-              .select("a", "b", "a_size", F.coalesce("a_part", "a").alias("a_part"), F.coalesce("b_part", "b").alias("b_part"),
-                      F.size("apart").alias("distance"), F.explode("apart").alias("gram"))
+    sided = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
+             .select("a", "b", "a_size", F.coalesce("a_part", "a").alias("a_part"), F.coalesce("b_part", "b").alias("b_part"), "apart"))
+    placed = (sided.join(sided.where("a_part <> b_part").select("b").distinct(), "b", "left_semi")
+              .select("a", "b", "a_size", "a_part", "b_part", F.size("apart").alias("distance"), F.explode("apart").alias("gram"))
               .withColumn("holders", F.count("*").over(Window.partitionBy("b", "gram"))).where("holders > 1")
               .withColumn("left", F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "gram")) + 1))
     placed = stored(placed.drop("holders"), folder + "/placed")

@@ -47,12 +47,27 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """Within it, Python functions get at most ``rows`` rows at a time, which keeps batches of long texts small."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
+def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
+    """Within it, the session has these settings; afterwards those that it had before."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def small_batches(spark: SparkSession, rows: int = 500):
+    """Within it, Python functions get at most ``rows`` rows at a time, which keeps batches of long texts small."""
+    return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows})
+
+
+def filtered_joins(spark: SparkSession):
+    """Within it, joins with a filtered table use a Bloom filter of its keys on inputs of any size.
+
+    Rows without a match are then mostly left out before they are shuffled. Spark does so by itself only where it
+    scans many gigabytes.
+    """
+    return settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})

@@ -133,13 +133,18 @@ def training_sample(docs: DataFrame, text: str, language: str, key: str, per_lan
     are no examples.
     """
     draw = F.xxhash64(F.col(key), F.col(text))
-    ranked = (docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-              .select(F.col(language).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-              .where(F.col("rank") <= per_language))
     place = lambda i, n: F.pmod(F.xxhash64("draw", F.lit(i)), F.greatest(F.length("text") - n, F.lit(0)) + 1) + 1
     places = [F.substring("text", place(i, n).cast("int"), F.lit(n)) for i, n in enumerate(lengths)]
-    rows = ranked.select("lang", F.array_distinct(F.array(*places)).alias("parts")).collect()
+    cut = (docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
+           .select(F.col(language).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
+           .select("lang", "draw", F.array_distinct(F.array(*places)).alias("parts")))
+    # A language that most texts are in is thinned where its texts are; the lowest draws are among those that stay.
+    sizes = docs.groupBy(F.col(language).alias("lang")).agg(F.count("*").alias("texts"))
+    low = F.col("draw") / 2.0 ** 64 + 0.5 <= 4 * per_language / F.col("texts")
+    ranked = (cut.join(sizes, "lang").where(low)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+              .where(F.col("rank") <= per_language))
+    rows = ranked.select("lang", "parts").collect()
     return sorted((part, r["lang"]) for r in rows for part in r["parts"] if LETTER.search(part))
 
 
@@ -152,4 +157,5 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
             yield pd.DataFrame([predictor.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     apply.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(apply, "lang_pred string, score double")(text)
+    # Declared nondeterministic, as Spark otherwise applies it once for each use of its result.
+    return F.pandas_udf(apply, "lang_pred string, score double").asNondeterministic()(text)

@@ -87,7 +87,9 @@ def drawn_blocks(sources: DataFrame, block: int, seed: int) -> DataFrame:
               .select("number", "blocks", "first", F.least(F.col("first") + F.col("drawn"), "quota").alias("end")))
     missing = (quotas.join(counts.groupBy("number").agg(F.sum("drawn").alias("drawn")), "number", "left")
                .select("number", "blocks", F.coalesce("drawn", F.lit(0)).alias("first"), F.col("quota").alias("end")))
-    slots = (inside.unionByName(missing).where("first < end")
+    # Numbering the shards brought each source's to one task; their slots are made in many.
+    parts = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (inside.unionByName(missing).where("first < end").repartition(parts, "number", "first")
              .select("number", "blocks", F.explode(F.sequence("first", F.col("end") - 1)).alias("slot"))
              .select("number", "blocks", F.expr("slot div blocks").alias("pass"), F.expr("slot % blocks").alias("block")))
     return (slots.withColumn("block", permuted("block", "blocks", F.col("number"), F.col("pass"), F.lit(seed)))

@@ -1,10 +1,9 @@
-"""Document fingerprints that keep all shingle hashes of a short text and a fixed fraction of a long one's.
+"""Document fingerprints that keep a fixed fraction of all shingle hashes, whatever the text's length.
 
-A sketch is a struct of ``hashes``, sorted, and ``limit``, the largest value
-that a hash may have to be kept. Below the lower limit of two sketches both
-are complete, so there they can be merged, and the share of a short text that
-a long one contains can be estimated. All of it runs as built-in column
-functions.
+A sketch holds every hash up to a fixed limit. So those of texts of very
+unequal length can be merged and compared: the share of a short text that a
+long one contains is that of the short one's hashes. All of it runs as built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -20,47 +19,37 @@ def highest(one_in: int) -> int:
     return -(1 << 63) + (1 << 64) // one_in - 1
 
 
-def with_sketch(df: DataFrame, text: str, sketch: str, words: int = 5, one_in: int = 2, whole: int = 512) -> DataFrame:
-    """Add the column ``sketch``: all hashes of a ``text`` with up to ``whole`` different ones, else one in ``one_in``.
+def with_sketch(df: DataFrame, text: str, sketch: str, words: int = 3, one_in: int = 2) -> DataFrame:
+    """Add the column ``sketch``: one in ``one_in`` of the different shingle hashes of ``text``, sorted.
 
-    Shingles are runs of ``words`` words in lower case; a text with fewer words is one shingle, a null text or one
-    without words has none.
+    Shingles are runs of ``words`` words in lower case, the first and last ones filled up with empty words, so a text
+    has more shingles than words and few short ones are left without a hash. A null text or one without words has none.
     """
-    w, h, limit, kept = (f"_{sketch}_{part}" for part in ("words", "hashes", "limit", "kept"))
+    w, h = f"_{sketch}_words", f"_{sketch}_hashes"
+    found = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS), "")
+    edge = F.array_repeat(F.lit(""), words - 1)
     shingle = lambda i: F.xxhash64(*[F.get(F.col(w), i + k) for k in range(words)])
-    hashes = (F.when(F.size(w) >= words, F.transform(F.sequence(F.lit(0), F.size(w) - words), shingle))
-              .when(F.size(w) > 0, F.array(F.xxhash64(F.col(w)))).otherwise(F.array().cast("array<bigint>")))
-    return (df.withColumn(w, F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS), ""))
-            .withColumn(h, F.array_distinct(hashes))
-            .withColumn(limit, F.when(F.size(h) <= whole, F.lit(highest(1))).otherwise(F.lit(highest(one_in))))
-            # In a column of their own, as Spark computes what stands inside a struct again for each use of its fields.
-            .withColumn(kept, F.sort_array(F.when(F.size(h) <= whole, F.col(h)).otherwise(_up_to(F.col(h), F.col(limit)))))
-            .withColumn(sketch, F.struct(F.col(limit).alias("limit"), F.col(kept).alias("hashes"))).drop(w, h, limit, kept))
-
-
-def _up_to(hashes: Column, limit: Column) -> Column:
-    # The limit goes in as an element, so that it is computed once and not for every hash.
-    return F.get(F.transform(F.array(limit), lambda most: F.filter(hashes, lambda x: x <= most)), F.lit(0))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(w) - words), shingle)
+    return (df.withColumn(w, F.when(F.size(found) > 0, F.concat(edge, found, edge)))
+            .withColumn(h, F.coalesce(hashes, F.array().cast("array<bigint>")))
+            .withColumn(sketch, F.array_sort(F.array_distinct(F.filter(h, lambda x: x <= highest(one_in))))).drop(w, h))
 
 
 def merged(a: Column, b: Column) -> Column:
     """The sketch of two texts' shingles together, from the sketches of both."""
-    limit = F.least(a["limit"], b["limit"])
-    return F.struct(limit.alias("limit"), F.sort_array(_up_to(F.array_union(a["hashes"], b["hashes"]), limit)).alias("hashes"))
+    return F.array_sort(F.array_union(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """The estimated share of the smaller set of shingles that the larger one has; 1 for two empty ones, 0 for one.
+    """The estimated share of the smaller set of shingles that the larger one has.
 
-    It is null if one text is long and the other so short that none of its hashes lies below the common limit.
+    An empty sketch, of a text without words or a very short one, is like another empty one (1) and nothing else (0).
     """
-    limit = F.least(a["limit"], b["limit"])
-    x, y = (F.when(s["limit"] == limit, s["hashes"]).otherwise(_up_to(s["hashes"], limit)) for s in (a, b))
-    smaller, sizes = F.least(F.size(x), F.size(y)), (F.size(a["hashes"]), F.size(b["hashes"]))
-    return (F.when(smaller > 0, F.size(F.array_intersect(x, y)) / smaller)
-            .when(F.greatest(*sizes) == 0, 1.0).when(F.least(*sizes) == 0, 0.0))
+    smaller = F.least(F.size(a), F.size(b))
+    return (F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller)
+            .otherwise((F.size(a) == F.size(b)).cast("double")))
 
 
 def fingerprint(sketch: Column) -> Column:
-    """A sketch as hexadecimal numbers: the limit, a colon, and the hashes."""
-    return F.concat(F.hex(sketch["limit"]), F.lit(":"), F.array_join(F.transform(sketch["hashes"], lambda x: F.hex(x)), "-"))
+    """A sketch as hexadecimal numbers."""
+    return F.array_join(F.transform(sketch, lambda x: F.hex(x)), "-")

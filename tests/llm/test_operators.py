@@ -10,6 +10,7 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sirocco.io import work_dir
 from sirocco.llm import (chat_template, language_id, license_scan, multi_index, scaled_sketch, sequence_packing, source_mix,
@@ -74,27 +75,35 @@ def test_conversations_read_back(spark):
     assert (found[1].loss_sha256, found[1].loss_chars) == (digest("</s>[INST] no"), 13)
 
 
-def test_sketches_merge_and_estimate_containment(spark):
+def test_sketches_merge_and_keep_a_fixed_fraction(spark):
     words = [f"w{i}" for i in range(4000)]
-    rows = [(0, " ".join(words)), (1, " ".join(words[:1000])), (2, "a b"), (3, ""), (4, None)]
+    rows = [(0, " ".join(words)), (1, " ".join(words[:1000])), (2, "a b"), (3, ""), (4, None), (5, "A  b"), (6, " ".join(words[1000:]))]
     df = scaled_sketch.with_sketch(spark.createDataFrame(rows, "id long, text string"), "text", "s")
     s = {r.id: r.s for r in df.collect()}
-    assert 1900 < len(s[0].hashes) < 2100 and len(s[2].hashes) == 1 and s[3].hashes == s[4].hashes == []
-    pair = df.where("id = 0").selectExpr("s a").crossJoin(df.where("id = 1").selectExpr("s b"))
-    from pyspark.sql import functions as F
-    row = pair.select(scaled_sketch.containment(F.col("a"), F.col("b")).alias("c"),
-                      scaled_sketch.merged(F.col("a"), F.col("b")).alias("m")).first()
-    assert row.c == 1.0 and row.m == s[0]
-
-
-def test_short_texts_are_found_in_longer_ones(spark):
-    words = [f"w{i}" for i in range(4000)]
-    pairs = [(i, " ".join(words[i:i + 14]), " ".join(words[max(0, i - n):i + n])) for i in range(0, 2000, 40) for n in (20, 2000)]
-    df = spark.createDataFrame(pairs, "id long, short string, long string")
-    df = scaled_sketch.with_sketch(scaled_sketch.with_sketch(df, "short", "a"), "long", "b")
-    found = [r[0] for r in df.select(scaled_sketch.containment(df.a, df.b)).collect()]
-    # Ten hashes of which half count: one text in a thousand has none.
-    assert set(found) <= {1.0, None} and found.count(None) < 3
+    assert 1900 < len(s[0]) < 2100 and 450 < len(s[1]) < 550 and s[2] == s[5] and s[3] == s[4] == []
+    pair = df.where("id = 6").selectExpr("s a").crossJoin(df.where("id = 1").selectExpr("s b"))
+    together = pair.select(scaled_sketch.merged(F.col("a"), F.col("b")).alias("m")).first().m
+    # Only the shingles at the cut differ.
+    assert together == sorted(together) and len(set(together) ^ set(s[0])) <= 6
+
+
+@pytest.mark.parametrize(("length", "error", "empty"), [(1, 1.0, 0.2), (5, 0.5, 0.03), (14, 0.3, 0.0), (200, 0.08, 0.0), (3000, 0.03, 0.0)])
+def test_estimated_containment_by_length(spark, length, error, empty):
+    """Texts that lie inside a much longer one to a third, two thirds or wholly, against the true share of shingles."""
+    rng = random.Random(length)
+    long = [f"w{i}" for i in range(9000)]
+    shingles = lambda words: {tuple(["", "", *words, "", ""][i:i + 3]) for i in range(len(words) + 2)}
+    rows = []
+    for i in range(150):
+        start, inside = rng.randrange(9000 - length), -(-length * (i % 3 + 1) // 3)
+        short = long[start:start + inside] + [f"x{j}" for j in range(length - inside)]
+        rows.append((len(shingles(short) & shingles(long)) / len(shingles(short)), " ".join(short)))
+    df = scaled_sketch.with_sketch(spark.createDataFrame(rows, "share double, text string"), "text", "a")
+    whole = scaled_sketch.with_sketch(spark.createDataFrame([(" ".join(long),)], "text string"), "text", "b").select("b")
+    found = df.crossJoin(whole).select("share", F.size("a").alias("n"), scaled_sketch.containment(F.col("a"), F.col("b")).alias("c")).collect()
+    assert all(0 <= r.c <= 1 for r in found) and sum(r.n == 0 for r in found) <= empty * len(found)
+    held = [abs(r.c - r.share) for r in found if r.n]
+    assert np.mean(held) <= error
 
 
 def test_mix_meets_targets_and_bounds(spark):

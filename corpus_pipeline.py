@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sirocco.io import read_table, work_dir
 from sirocco.llm import language_id, ngram_join, sequence_packing, source_mix
 from sirocco.llm.queries import tokenizer_file
-from sirocco.llm.storage import small_batches, stored
+from sirocco.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,20 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language_of(model, "text"))
-    kept = (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
+    return (found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found"))
-    with small_batches(spark):
-        return stored(kept, work_dir(spark, "languages") + "/documents")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Ids can be missing or repeated, so each row gets a number of its own first. It is stored, as it could differ when
-    computed again.
+    Where ids are missing or repeated, each row gets a number of its own first. That is stored, as it could differ
+    when computed again.
     """
     folder = work_dir(spark, "duplicates")
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder + "/rows")
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    else:
+        rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder + "/rows")
     found = ngram_join.similar_texts(rows, key="_row").select("_row", "component")
     members = stored(found.join(rows.select("_row", "doc_id"), "_row"), folder + "/members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))

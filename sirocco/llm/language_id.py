@@ -138,11 +138,14 @@ def training_sample(docs: DataFrame, text: str, language: str, key: str, per_lan
     cut = (docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
            .select(F.col(language).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
            .select("lang", "draw", F.array_distinct(F.array(*places)).alias("parts")))
-    # A language that most texts are in is thinned where its texts are; the lowest draws are among those that stay.
-    sizes = docs.groupBy(F.col(language).alias("lang")).agg(F.count("*").alias("texts"))
-    low = F.col("draw") / 2.0 ** 64 + 0.5 <= 4 * per_language / F.col("texts")
-    ranked = (cut.join(sizes, "lang").where(low)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    # Frequent languages are thinned where their texts are; the lowest draws are among those that stay.
+    most = 4 * per_language
+    frequent = (docs.where(F.col(language).isNotNull()).groupBy(F.col(language).alias("lang")).count()
+                .where(F.col("count") > most).orderBy(F.desc("count")).limit(1000).collect())
+    if frequent:
+        shares = F.create_map(*[F.lit(x) for r in frequent for x in (r["lang"], most / r["count"])])
+        cut = cut.where(F.col("draw") / 2.0 ** 64 + 0.5 <= F.coalesce(F.try_element_at(shares, "lang"), F.lit(1.0)))
+    ranked = (cut.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
               .where(F.col("rank") <= per_language))
     rows = ranked.select("lang", "parts").collect()
     return sorted((part, r["lang"]) for r in rows for part in r["parts"] if LETTER.search(part))

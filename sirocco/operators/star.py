@@ -174,9 +174,10 @@ def integrity_check(dims: Mapping[str, DataFrame], fact: DataFrame,
             parts.append(nn.select(F.lit("not_null").alias("check"), F.lit(name).alias("table"),
                                    F.lit(c).alias("column"), "violations"))
     for key, dim_name in fact_keys.items():
-        keys = fact.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
+        # One row per key before the shuffle; the fact has many rows for each member.
+        keys = fact.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_n"))
         orphans = keys.join(dims[dim_name].select(F.col("id").alias("_k")), "_k", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
                      .select(F.lit("orphans").alias("check"), F.lit("meteo_fait").alias("table"),
                              F.lit(key).alias("column"), "violations"))
     out = parts[0]

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirocco.operators.crossproducts import CrossProducts, cross_products
 from sirocco.functions.timekeys import hourly_key_parts, hours_between
 from sirocco.operators.tables import write_table
 from sirocco.schemas import DAILY_MEASURES, FILL_GUARD
@@ -209,30 +211,25 @@ def histogram(df: DataFrame, cols: Sequence[str] = DAILY_MEASURES, bins: int = 5
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = DAILY_MEASURES) -> DataFrame:
-    """Pearson r for every ordered pair of measures.
+    """Pearson r for every ordered pair of measures, from the sums of their cross products.
 
-    Each row is turned into one (a, b, x, y) entry per unordered pair, so a
-    single narrow aggregate per pair runs with map-side combine; pairs skip
-    rows where either value is null or NaN. r is null when fewer than two
+    Pairs skip rows where either value is null or NaN. r is null when fewer than two
     rows remain or a column is constant over them.
     """
     cols = list(cols)
-    clean = df.select(*[F.when(_valid(c), F.col(c)).alias(c) for c in cols])
-    entries = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
-               for i, a in enumerate(cols) for b in cols[i:]]
-    long = clean.select(F.inline(F.array(*entries))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-                                     F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(a, b) for i, a in enumerate(cols) for b in cols[i:]], "a string, b string")
-    j = grid.join(F.broadcast(agg), ["a", "b"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    defined = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    ratio = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(ratio))
-    half = j.select("a", "b", n.alias("n"), r.alias("r"))
-    mirror = half.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-    return half.unionByName(mirror)
+    means = df.agg(*[F.avg(F.when(_valid(c), F.col(c))).alias(c) for c in cols]).first()
+    none = CrossProducts(*np.zeros((4, len(cols), len(cols))))
+    s = cross_products(df, cols, [means[c] or 0.0 for c in cols]).get(0, none)
+    n = np.maximum(s.n, 1)
+    spread = s.xx - s.x ** 2 / n
+    # What rounding leaves of the spread of a constant is no spread.
+    varies = spread > 1e-12 * s.xx
+    defined = (s.n >= 2) & varies & varies.T
+    r = (s.xy - s.x * s.x.T / n) / np.sqrt(np.where(defined, spread * spread.T, 1.0))
+    np.fill_diagonal(r, 1.0)
+    rows = [(a, b, int(s.n[i, j]), float(np.clip(r[i, j], -1, 1)) if defined[i, j] else None)
+            for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, n long, r double")
 
 
 MONTHLY_MEASURES = ["temperature_humide", "temperature_air", "humidite_specifique",

@@ -91,18 +91,18 @@ def stored_site_hours(stored: DataFrame) -> DataFrame:
     return with_site_hour_key(stored).select(*SITE_HOUR).distinct()
 
 
-def insert_missing(stored: DataFrame, clean: DataFrame) -> DataFrame:
+def insert_missing(stored: DataFrame, clean: DataFrame, start: int | None = None) -> DataFrame:
     """Rows to append: cleaned site-hours the stored table lacks, with continuing ids.
 
-    Per new site-hour the candidate smallest by the measures is kept; ids
-    continue after the largest stored id in order of date, heure, pays, ville.
+    Per new site-hour the candidate smallest by the measures is kept; ids begin at ``start``, by default
+    after the largest stored id, in order of date, heure, pays, ville.
     """
     # The reduced source feeds the date window, the anti join and the numbering; keep it once.
     best = smallest_per_site_hour(clean).persist()
     existing = stored_site_hours(_date_window(best, stored))
     new = best.join(existing, SITE_HOUR, "left_anti")
     ordered = assign_ids(new.select(*LOAD_COLUMNS), ["date", "heure", "pays", "ville"],
-                         start=next_id(stored))
+                         start=next_id(stored) if start is None else start)
     best.unpersist()  # the numbered rows are checkpointed
     return ordered.select(*STORED_COLUMNS)
 

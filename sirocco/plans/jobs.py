@@ -97,25 +97,22 @@ def conformed_star(spark: SparkSession, obs: DataFrame, out: str) -> dict[str, D
 def load_audit(raw: DataFrame, sites: DataFrame, stored: DataFrame) -> DataFrame:
     """Row counts of one hourly load, by stage; ``read`` equals the sum of the others.
 
-    Accepted rows are reduced to one count per site-hour before they meet the
-    stored keys, so the audit costs two aggregations and one join of keys.
+    One scan reduces the raw rows to a count per rejection rule and per accepted site-hour; everything else is
+    counted from these.
     """
-    tagged = clean.quarantine_rows(raw, sites)
-    rejected = tagged.groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
-    accepted = tagged.filter(F.col("error_code").isNull()).drop("error_code", "error_message")
-    cleaned = clean.clean_observations(accepted)
-    per_key = (tables.with_site_hour_key(cleaned).groupBy(*tables.SITE_HOUR)
-               .agg(F.count(F.lit(1)).alias("_c")))
-    existing = tables.stored_site_hours(stored).withColumn("_stored", F.lit(True))
-    flagged = per_key.join(existing, tables.SITE_HOUR, "left")
-    k = flagged.agg(F.count(F.lit(1)).alias("keys"),
-                    F.count_if(F.col("_stored").isNotNull()).alias("stored_keys")).first()
-    n_read = raw.count()
-    by_code = {r.error_code: r.n for r in rejected.collect()}
-    n_accepted = by_code.get(None, 0)
-    rows = [("read", n_read)] + [(c, by_code.get(c, 0)) for c in clean.REJECT_RULES]
-    rows += [("duplicate", n_accepted - k.keys), ("already_stored", k.stored_keys),
-             ("inserted", k.keys - k.stored_keys)]
+    tagged = clean.rename_measures(clean.split_date_hour(clean.quarantine_rows(raw, sites), keep_key_as=None, with_ts=False))
+    accepted = F.col("error_code").isNull()
+    keys = [F.when(accepted, F.col(c)).alias(c) for c in tables.SITE_HOUR]
+    counts = tables.with_site_hour_key(tagged).select("error_code", *keys).groupBy("error_code", *tables.SITE_HOUR).count()
+    known = tables.stored_site_hours(stored).withColumn("_stored", F.lit(True))
+    found = (counts.join(known, tables.SITE_HOUR, "left").groupBy("error_code")
+             .agg(F.sum("count").alias("n"), F.count("*").alias("keys"), F.count("_stored").alias("stored")))
+    by_code = {r.error_code: r for r in found.collect()}
+    loaded = by_code.pop(None, None)
+    n, keys, held = (loaded.n, loaded["keys"], loaded.stored) if loaded else (0, 0, 0)
+    rows = [("read", n + sum(r.n for r in by_code.values()))]
+    rows += [(c, by_code[c].n if c in by_code else 0) for c in clean.REJECT_RULES]
+    rows += [("duplicate", n - keys), ("already_stored", held), ("inserted", keys - held)]
     return raw.sparkSession.createDataFrame(rows, "stage string, n long")
 
 

@@ -30,7 +30,8 @@ def with_sketch(df: DataFrame, text: str, sketch: str, words: int = 3, one_in: i
     edge = F.array_repeat(F.lit(""), words - 1)
     shingle = lambda i: F.xxhash64(*[F.get(F.col(w), i + k) for k in range(words)])
     hashes = F.transform(F.sequence(F.lit(0), F.size(w) - words), shingle)
-    return (df.withColumn(w, F.when(F.size(found) > 0, F.concat(edge, found, edge)))
+    # In steps of their own, as Spark otherwise splits the text once for each use of its words.
+    return (df.withColumn(w, found).withColumn(w, F.when(F.size(w) > 0, F.concat(edge, w, edge)))
             .withColumn(h, F.coalesce(hashes, F.array().cast("array<bigint>")))
             .withColumn(sketch, F.array_sort(F.array_distinct(F.filter(h, lambda x: x <= highest(one_in))))).drop(w, h))
 

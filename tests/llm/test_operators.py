@@ -92,14 +92,16 @@ def test_estimated_containment_by_length(spark, length, error, empty):
     """Texts that lie inside a much longer one to a third, two thirds or wholly, against the true share of shingles."""
     rng = random.Random(length)
     long = [f"w{i}" for i in range(9000)]
-    shingles = lambda words: {tuple(["", "", *words, "", ""][i:i + 3]) for i in range(len(words) + 2)}
-    rows = []
+    padded = lambda words: ["", "", *words, "", ""]
+    shingles = lambda words: set(zip(padded(words), padded(words)[1:], padded(words)[2:]))
+    rows, whole_set = [], shingles(long)
     for i in range(150):
         start, inside = rng.randrange(9000 - length), -(-length * (i % 3 + 1) // 3)
         short = long[start:start + inside] + [f"x{j}" for j in range(length - inside)]
-        rows.append((len(shingles(short) & shingles(long)) / len(shingles(short)), " ".join(short)))
+        rows.append((len(shingles(short) & whole_set) / len(shingles(short)), " ".join(short)))
     df = scaled_sketch.with_sketch(spark.createDataFrame(rows, "share double, text string"), "text", "a")
     whole = scaled_sketch.with_sketch(spark.createDataFrame([(" ".join(long),)], "text string"), "text", "b").select("b")
+    whole = spark.createDataFrame(whole.collect(), whole.schema)  # computed once, not for each text
     found = df.crossJoin(whole).select("share", F.size("a").alias("n"), scaled_sketch.containment(F.col("a"), F.col("b")).alias("c")).collect()
     assert all(0 <= r.c <= 1 for r in found) and sum(r.n == 0 for r in found) <= empty * len(found)
     held = [abs(r.c - r.share) for r in found if r.n]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirocco.functions.timekeys import stored_hour_ts
-from sirocco.operators.tables import catalogue_keys
+from sirocco.operators.tables import catalogue_keys, union_batches
 
 FULL_HOUR = r"^([01][0-9]|2[0-3]):00:00$"
 
@@ -103,6 +103,27 @@ def complete_hourly_series(rows: DataFrame, measures: tuple[str, ...] = SERIES_M
         *[F.coalesce(F.col(m), filled(m)).alias(m) for m in measures], "stored", n_filled.cast("int").alias("n_filled"))
 
 
+def first_available_hours(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One temperature per site and UTC hour, from the first of ``feeds`` that has one.
+
+    Each feed holds ``(site_id, at, temp_c)``; the order of the names is that of precedence. A feed's value for an
+    hour is the mean of its distinct readings, so repeated deliveries don't matter. Rows without a site, a time or a
+    reading are left out. ``spread`` is how far the feeds lie apart.
+
+    Rows meet once, by site and hour, and all later steps work where they are then.
+    """
+    rows = [feed.where(F.col("site_id").isNotNull() & F.col("at").isNotNull() & _present("temp_c"))
+            .select("site_id", F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600).alias("hour"),
+                    F.lit(rank).alias("_rank"), "at", "temp_c") for rank, feed in enumerate(feeds.values())]
+    distinct = union_batches(rows).repartition("site_id", "hour").distinct()
+    values = distinct.groupBy("site_id", "hour", "_rank").agg(F.avg("temp_c").alias("temp_c"))
+    hours = values.groupBy("site_id", "hour").agg(
+        F.min(F.struct("_rank", "temp_c")).alias("_first"), F.count("*").cast("int").alias("n_sources"),
+        F.round(F.max("temp_c") - F.min("temp_c"), 6).alias("spread"))
+    names = F.array(*[F.lit(name) for name in feeds])
+    return hours.select("site_id", "hour", "_first.temp_c", names[F.col("_first._rank")].alias("source"), "n_sources", "spread")
+
+
 def latest_catalogue_hours(rows: DataFrame, sites: DataFrame, measures: list[str]) -> DataFrame:
     """One row per catalogue site-hour of cleaned ``rows``: the latest to arrive, of several the smallest by ``measures``.
 

@@ -14,10 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirocco.functions.timekeys import stored_hour_ts
 from sirocco.io import cut_lineage
 from sirocco.operators import clean, ml, series, star, stats, tables
 from sirocco.schemas import DAILY_MEASURES, DAILY_SCHEMA, MEASURES, RAW_CODES, STORED_COLUMNS
-from sirocco.sources import archive, power
+from sirocco.sources import archive, power, snapshots, station_text, station_xml
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -222,6 +223,31 @@ def archive_daily_load(spark: SparkSession, requests: DataFrame, sites: DataFram
     return tables.write_table(archive.daily_by_site(days.join(known, ["_pl", "ville"]), codes), f"{out}/archive_daily", "overwrite")
 
 
+def unified_temperatures(stored: DataFrame, messages: DataFrame, reports: DataFrame, lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """One temperature per catalogue site and hour from all feeds, the hourly service first.
+
+    Where the stored hours lag or hold no reading, live messages, XML station reports and manual-station lines follow,
+    in this order.
+    """
+    known = tables.catalogue_keys(sites).select("_pl", "ville", "site_id")
+
+    def of_site(rows: DataFrame, country: str, city: str) -> DataFrame:
+        return rows.join(known, (F.lower(country) == known["_pl"]) & (F.col(city) == known["ville"])).select("site_id", "at", "temp_c")
+
+    hourly = stored.select("pays", F.col("ville").alias("_city"), stored_hour_ts("date", "heure").alias("at"),
+                           F.col("temperature_air").alias("temp_c"))
+    cities = station_text.normalize_station_names(messages.select(F.col("query_city").alias("station")), sites)
+    live = snapshots.current_weather_flatten(messages).join(cities, F.col("query_city") == cities["station"])
+    observed = station_xml.xml_flatten(reports)[0].where("param = 'T2M'")
+    manual = station_text.station_text_load(lines, sites)[0]
+    return series.first_available_hours({
+        "hourly": of_site(hourly, "pays", "_city"),
+        "live": live.select("site_id", F.col("observed_at").alias("at"), "temp_c"),
+        "xml": of_site(observed.select("country", "station", F.col("obs_time").alias("at"), F.col("value").alias("temp_c")),
+                       "country", "station"),
+        "text": manual.select("site_id", F.col("observed_at").alias("at"), "temp_c")})
+
+
 def star_append(spark: SparkSession, new: DataFrame, out: str) -> DataFrame:
     """Extend the conformed star under ``out`` with observations that it lacks by ``id``; returns the added fact rows.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.io import read_table, work_dir
-from sirocco.operators import clean, ml, series, star, stats, tables
+from sirocco.operators import clean, forecast, ml, series, star, stats, tables
 from sirocco.plans import jobs
 from sirocco.schemas import MEASURES, RAW_CODES
 from sirocco.sources import archive, json_documents, power, snapshots, station_text, station_xml
@@ -410,6 +410,17 @@ def complete_hourly_series(spark, base):
     return series.complete_hourly_series(series.latest_catalogue_hours(rows, _t(spark, base, "weather_sites"), MEASURES))
 
 
+def unified_temperatures(spark, base):
+    """One temperature per site and hour from the hourly table, live messages, XML reports and manual stations."""
+    feeds = ("meteo_data", "current_snapshots", "station_xml", "station_text_feed", "weather_sites")
+    return jobs.unified_temperatures(*[_t(spark, base, name) for name in feeds])
+
+
+def temperature_forecast(spark, base):
+    """Each site's next three days, and its last three known days as a test."""
+    return forecast.temperature_forecast(_t(spark, base, "daily_series"))
+
+
 def missing_hours_by_site_day(spark, base):
     return stats.missing_hours_by_site_day(_t(spark, base, "meteo_data"))
 

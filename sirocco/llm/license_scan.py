@@ -8,6 +8,10 @@ are too long for a text are left out from the start.
 Notices of different licences can differ in one word. So a passage must also
 name the same licence, conditions and version as the template, counting what
 directly follows the passage.
+
+Whole licence texts, as opposed to notices, are compared with runs of a few
+lengths, moved along the text one bigram in common at a time. They differ in
+far more than one word, so the most like of them wins and no words must match.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +39,19 @@ VARIANT_PAIRS = {("by", "sa"): "sa", ("nc", "sa"): "sa", ("by", "nc"): "nc", ("b
 LINKS = frozenset(["version", "v", "license", "licence", "share", "non", "no", "works"])
 
 
+#: Templates with more bigrams than this are whole licence texts.
+NOTICE_BIGRAMS = 150
+
+
+def texts_in(folder: str) -> list[tuple[str, str]]:
+    """The licence texts in the files of a folder, named like their files; ``GPL-2`` becomes ``GPL-2.0``.
+
+    A folder that doesn't exist has none, and links to other files are left out.
+    """
+    files = sorted(f for f in Path(folder).glob("*") if f.is_file() and not f.is_symlink())
+    return [(re.sub(r"-([0-9]+)$", r"-\1.0", f.name), f.read_text("utf-8", "replace")) for f in files]
+
+
 def marks(words: list[str]) -> dict[int, set[tuple[str, str]]]:
     """By place, the words that name a licence, a variant of it or a version.
 
@@ -58,8 +76,9 @@ class LicenseScanner:
         self.templates = [(name, Counter(zip(w, w[1:])), len(w) - 1) for name, t in templates
                           if len(w := WORD.findall(t.lower())) > 1]
         self.owners = defaultdict(list)
-        for i, (_, grams, _) in enumerate(self.templates):
-            for gram in grams:
+        self.whole = [template for template in self.templates if template[2] > NOTICE_BIGRAMS]
+        for i, (_, grams, size) in enumerate(self.templates):
+            for gram in grams if size <= NOTICE_BIGRAMS else ():
                 self.owners[gram].append(i)
         self.starts = {first for first, _ in self.owners}
         self.marks = [set().union(*marks(w).values()) for _, t in templates if len(w := WORD.findall(t.lower())) > 1]
@@ -88,6 +107,7 @@ class LicenseScanner:
                 if self.marks[i] <= everywhere:
                     found += [(-score, at, end, name) for score, at, end in self._passages(words, grams, size, places)
                               if score >= self.least and self._names_same(i, words, marked, at, end + 2)]
+        found += self._whole_texts(words)
         # Licences share phrases: a passage counts for the licence that it is most like.
         best: list[tuple[float, int, int, str]] = []
         for passage in sorted(found):
@@ -100,15 +120,53 @@ class LicenseScanner:
         last = end
         while last < len(words) and (words[last] in LINKS or any(kind != "name" for kind, _ in marked.get(last, ()))):
             last += 1
-        found = {mark for at, own in marked.items() if start <= at < last for mark in own if at < end or mark[0] != "name"}
+        found = {mark for at in range(start, last) for mark in marked.get(at, ()) if at < end or mark[0] != "name"}
         return self.marks[i] <= found and not any(kind in self.exact[i] for kind, _ in found - self.marks[i])
 
+    def _whole_texts(self, words: list[str]) -> Iterator[tuple[float, int, int, str]]:
+        """The best passage for each whole licence text: minus its Dice coefficient, its ends and the licence."""
+        text, distinct = [], set()
+        for name, grams, size in self.whole:
+            need = size * self.least / (2 - self.least)
+            if len(words) - 1 < need:
+                continue
+            if not text:
+                text = list(zip(words, words[1:]))
+                distinct = set(text)
+            # Each bigram of the template that the text lacks is one less in common.
+            if len(grams.keys() & distinct) < len(grams) - (size - need):
+                continue
+            places = [at for at, gram in enumerate(text) if gram in grams]
+            score, start, end = max((self._best_run(text, grams, size, places, int(length))
+                                     for length in (need, (need + size) / 2, size, (size + size * size / need) / 2, size * size / need)),
+                                    key=lambda run: (run[0], -run[1]))
+            if score >= self.least:
+                yield -score, start, end, name
+
+    @staticmethod
+    def _best_run(text: list[tuple[str, str]], grams: Counter, size: int, places: list[int], length: int) -> tuple[float, int, int]:
+        """The best Dice coefficient of runs of at most ``length`` bigrams, one ending at each place, and the run's ends."""
+        best, held, common, first = (0.0, 0, 0), Counter(), 0, 0
+        for end in places:
+            held[text[end]] += 1
+            common += held[text[end]] <= grams[text[end]]
+            while places[first] <= end - length:
+                gone = text[places[first]]
+                common -= held[gone] <= grams[gone]
+                held[gone] -= 1
+                first += 1
+            score = 2 * common / (size + end - places[first] + 1)
+            if score > best[0]:
+                best = score, places[first], end
+        return best
+
     def _passages(self, words: list[str], grams: Counter, size: int, places: list[int]) -> Iterator[tuple[float, int, int]]:
         """The Dice coefficient and the ends of each run of bigrams from one in common to another, within the bounds of size."""
         most, need = size * (2 - self.least) / self.least, size * self.least / (2 - self.least)
         for k, start in enumerate(places):
             left, common = grams.copy(), 0
-            for end in places[k:]:
+            for j in range(k, len(places)):
+                end = places[j]
                 if end - start + 1 > most:
                     break
                 gram = words[end], words[end + 1]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirocco.io import read_table, work_dir
-from sirocco.llm import (language_id, lexical_search, license_scan, metric_tree, multi_index, ngram_join, sequence_packing,
-                         source_mix, token_blocks, web_archive, whitening)
+from sirocco.llm import (language_id, lexical_search, license_scan, license_texts, metric_tree, multi_index, ngram_join,
+                         sequence_packing, source_mix, token_blocks, web_archive, whitening)
 
 
 def tokenizer_file(name: str) -> str:
@@ -65,9 +65,13 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return sequence_packing.with_checksums(pieces).drop("ids")
 
 
-def document_licenses(spark: SparkSession, base: str) -> DataFrame:
-    """The licences whose text or notice stands in a document."""
-    return license_scan.find_licenses(read_table(spark, base, "documents"))
+def document_licenses(spark: SparkSession, base: str, texts: str = "/usr/share/common-licenses") -> DataFrame:
+    """The licences whose notice, or whose whole text in the folder ``texts``, stands in a document.
+
+    The default is where Debian and its kin keep the texts. Only the program that starts the job reads them.
+    """
+    templates = [*license_texts.TEMPLATES, *license_scan.texts_in(texts)]
+    return license_scan.find_licenses(read_table(spark, base, "documents"), templates=templates)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_nearest_vectors_with_copies_and_unusable_ones(spark):
     assert multi_index.nearest(table.where("vec_id > 399"), table, k=3).collect() == []
 
 
+def test_default_setting_finds_nine_tenths_of_the_nearest(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = multi_index.nearest(table, table.where("vec_id % 50 = 0")).collect()
+    hits = 0
+    for q in range(0, 3000, 50):
+        score = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        score[q] = np.inf
+        hits += len({r.id for r in found if r.query_id == q} & set(np.argsort(score)[:10].tolist()))
+    assert len(found) == 600 and hits >= 540
+
+
 @pytest.mark.parametrize("high", [1, 2, 50_000, 2 ** 32 - 1])
 def test_token_blocks_round_trip_and_random_access(high):
     rng = np.random.default_rng(high)

@@ -33,19 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Where ids are missing or repeated, each row gets a number of its own first. That is stored, as it could differ
-    when computed again.
+    Where ids are missing or repeated, each row gets a number of its own first, in the order of the ids, missing ones
+    last. That is stored, as it could differ when computed again.
     """
     folder = work_dir(spark, "duplicates")
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
     else:
-        rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder + "/rows")
-    found = ngram_join.similar_texts(rows, key="_row").select("_row", "component")
-    members = stored(found.join(rows.select("_row", "doc_id"), "_row"), folder + "/members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
-    groups = members.groupBy("component").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
-    extra = members.join(groups, "component").where(F.col("_row") != F.col("first._row")).select("_row")
+        # The place in the table breaks ties, so that a frequent id is sorted by many tasks.
+        ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
+        rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), folder + "/rows")
+    # A group is named by its smallest number.
+    extra = ngram_join.similar_texts(rows, key="_row").where("_row <> component").select("_row")
     return rows.join(stored(extra, folder + "/extra"), "_row", "left_anti").select(docs.columns)
 
 

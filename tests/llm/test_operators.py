@@ -7,10 +7,12 @@ import io
 import os
 import random
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sirocco.io import work_dir
 from sirocco.llm import (chat_template, language_id, license_scan, multi_index, scaled_sketch, sequence_packing, source_mix,
@@ -65,6 +67,19 @@ def test_token_blocks_round_trip_and_random_access(high):
     assert np.array_equal(reader.ids(200, 900), np.concatenate(documents)[200:900])
 
 
+def test_texts_read_back_from_token_files(spark):
+    texts = {3: "Two short words.", 1: None, 7: "", 9: "many words " * 3000, 4: "Ünïcödé 你好 🙂\n\ttab", 12: "Two short words."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    files = token_blocks.write_tokens(docs, work_dir(spark, "test-tokens"), tokenizer("byte_bpe_50k.json"), end_id=2)
+    found, start = {r.id: r for r in token_blocks.read_documents(files).collect()}, 0
+    words = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for key in sorted(texts):
+        ids = np.array(words.encode(texts[key] or "", add_special_tokens=False).ids + [2], "<u4")
+        assert (found[key].start, found[key].n_tokens, found[key].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    assert set(found) == set(texts)
+
+
 def test_template_folds_constants_and_escapes_reversibly():
     nodes = chat_template.parse("a{{ 'b' + 'c' }}{% if 1 == 2 %}x{% else %}d{% endif %}", {})
     assert nodes == [("text", "abcd")]

@@ -7,9 +7,8 @@ Two forms:
 * the conformed star: one dimension row per distinct member with dense ids,
   and a fact row per stored row pointing at its members.
 
-Dimensions of the per-observation star are as long as the fact, so the fact
-is built from the same scan instead of joining them back; the lookup join is
-kept as :func:`fact_lookup_join` for stars that were stored separately.
+Dimensions of the per-observation star are as long as the fact. Stored in
+buckets by id, they can be looked up without a shuffle.
 """
 
 from __future__ import annotations
@@ -74,33 +73,21 @@ def dim_wet_bulb(obs: DataFrame) -> DataFrame:
     return obs.select("id", "temperature_humide")
 
 
-def fact_from_observations(obs: DataFrame, air_column: str = "temperature_air") -> DataFrame:
+def fact_lookup_join(obs: DataFrame, dims: Mapping[str, DataFrame],
+                     air_column: str = "temperature_air") -> DataFrame:
     """The fact of the per-observation star: every foreign key is the row's id.
 
-    ``air_column`` chooses the air-temperature measure; the wet-bulb column
+    A row whose id a dimension lacks is dropped; none is multiplied. Inputs with the same buckets or partitions by id
+    are joined without an exchange. ``air_column`` chooses the air-temperature measure; the wet-bulb column
     reproduces the load jobs' historical mapping.
     """
+    for name in ("dim_temps", "dim_temperature_humide", "dim_location"):
+        obs = obs.join(dims[name].select("id"), "id", "left_semi")
     return obs.select(F.col("id").alias("temps_id"), F.col("id").alias("temperature_humide_id"),
                       F.col("id").alias("location_id"), "humidite_relative",
                       F.col(air_column).alias("temperature_air"))
 
 
-def fact_lookup_join(obs: DataFrame, dims: Mapping[str, DataFrame],
-                     air_column: str = "temperature_air") -> DataFrame:
-    """Fact rows by inner lookups of each observation id in the three dimensions.
-
-    A row whose id is missing from a dimension is dropped. The dimensions are
-    as long as the observations, so these are shuffled joins on ``id``; when
-    the inputs are bucketed by id the joins need no exchange.
-    """
-    base = obs.select("id", "humidite_relative", F.col(air_column).alias("_air"))
-    for name in ("dim_temps", "dim_temperature_humide", "dim_location"):
-        base = base.join(dims[name].select("id"), "id", "inner")
-    return base.select(F.col("id").alias("temps_id"), F.col("id").alias("temperature_humide_id"),
-                       F.col("id").alias("location_id"), "humidite_relative",
-                       F.col("_air").alias("temperature_air"))
-
-
 def conformed_dimensions(obs: DataFrame, locale: str = "en", known: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Distinct members of the three dimensions with dense ids in natural-key order.
 

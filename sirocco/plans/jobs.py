@@ -55,29 +55,33 @@ def append_missing(spark: SparkSession, stored: DataFrame, rows: DataFrame, appe
                         f"{appended}/run={uuid.uuid4().hex}")
 
 
-def star_load(spark: SparkSession, obs: DataFrame, out: str, locale: str = "en") -> dict[str, DataFrame]:
-    """Write the per-observation star under ``out`` and check it.
-
-    The stored rows are scanned once per table with only the columns each
-    needs (column pruning reaches the Parquet scan); the fact is written last
-    so a reader never sees a fact without its dimensions. A rerun overwrites.
-    Returns the written tables, the integrity report and the row counts.
+def star_load(spark: SparkSession, obs: DataFrame, database: str, locale: str = "en",
+              buckets: int | None = None) -> dict[str, DataFrame]:
+    """Write the per-observation star as tables of ``database`` in Spark's catalogue, and check it.
+
+    Each table is written anew from the columns it needs, in ``buckets`` (by default as many as the session's shuffle
+    partitions) by the observation's id, so that joins and checks on the id need no shuffle. The fact comes last and
+    looks its rows up in the stored dimensions, so a reader never sees a fact without its dimensions.
+    Returns the tables, the integrity report and the row counts.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(df: DataFrame, name: str, key: str) -> DataFrame:
+        df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+        return spark.table(f"{database}.{name}")
+
+    obs = obs.repartition(buckets, "id")
     dims = {"dim_location": star.dim_location(obs), "dim_temps": star.dim_time(obs, locale),
             "dim_temperature_humide": star.dim_wet_bulb(obs)}
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    star.fact_from_observations(obs).write.mode("overwrite").parquet(f"{out}/meteo_fait")
-    written = {n: spark.read.parquet(f"{out}/{n}") for n in [*dims, "meteo_fait"]}
-    report = star.integrity_check({n: written[n] for n in dims}, written["meteo_fait"])
-    report.write.mode("overwrite").parquet(f"{out}/_integrity")
+    dims = {name: write(df, name, "id") for name, df in dims.items()}
+    written = {**dims, "meteo_fait": write(star.fact_lookup_join(obs, dims), "meteo_fait", "temps_id")}
     counts = None
     for n, df in written.items():
         c = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
-    counts.write.mode("overwrite").parquet(f"{out}/_counts")
-    written["_integrity"] = spark.read.parquet(f"{out}/_integrity")
-    written["_counts"] = spark.read.parquet(f"{out}/_counts")
+    for name, report in {"_integrity": star.integrity_check(dims, written["meteo_fait"]), "_counts": counts}.items():
+        report.write.mode("overwrite").saveAsTable(f"{database}.star{name}")
+        written[name] = spark.table(f"{database}.star{name}")
     return written
 
 

@@ -40,7 +40,7 @@ def hourly_backfill_csv(spark, base):
 
 def star_load(spark, base):
     """The fact table of the per-observation star (dimensions written beside it)."""
-    return jobs.star_load(spark, _t(spark, base, "meteo_data"), work_dir(spark, "star"))["meteo_fait"]
+    return jobs.star_load(spark, _t(spark, base, "meteo_data"), new_database(spark, "star"))["meteo_fait"]
 
 
 def daily_analysis_report(spark, base):
@@ -69,7 +69,7 @@ def hourly_pull_load(spark, base):
                                  power.replay, arguments=power.REPLAYED)
 
 
-def _new_database(spark: SparkSession, job: str) -> str:
+def new_database(spark: SparkSession, job: str) -> str:
     """A database of its own in Spark's catalogue, with its tables in a new working folder."""
     folder = work_dir(spark, job)
     name = folder.rpartition("/")[2].replace("-", "_")
@@ -80,7 +80,7 @@ def _new_database(spark: SparkSession, job: str) -> str:
 def hourly_table_reload(spark, base):
     """The hourly table after a full refresh from all landed rows."""
     return jobs.hourly_table_reload(_t(spark, base, "hourly_raw"), _t(spark, base, "weather_sites"),
-                                    _new_database(spark, "reload") + ".meteo_data")
+                                    new_database(spark, "reload") + ".meteo_data")
 
 
 def archive_daily_load(spark, base):
@@ -263,7 +263,7 @@ def conformed_star(spark, base):
 
 
 def integrity_check(spark, base):
-    return jobs.star_load(spark, _t(spark, base, "meteo_data"), work_dir(spark, "star"))["_integrity"]
+    return jobs.star_load(spark, _t(spark, base, "meteo_data"), new_database(spark, "star"))["_integrity"]
 
 
 def unique_match_lookup(spark, base):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sirocco.io import read_table, work_dir
 from sirocco.operators import clean, star, stats, tables
 from sirocco.plans import jobs, runs
+from sirocco.plans.runs import new_database
 from sirocco.plans.sql import EXACT_SITE_HOURS_SQL
 from sirocco.schemas import DAILY_SCHEMA, MEASURES, STORED_COLUMNS
 from tests.compare import assert_same_rows, duckdb_views
@@ -88,7 +89,7 @@ def test_appending_the_same_rows_again_adds_nothing(spark, base):
 
 def test_star_integrity_and_conformed_aggregates(spark, base):
     obs = read_table(spark, base, "meteo_data")
-    written = jobs.star_load(spark, obs, work_dir(spark, "test-star"))
+    written = jobs.star_load(spark, obs, new_database(spark, "test-star"))
     assert written["meteo_fait"].count() == obs.count()
     assert all(r.violations == 0 for r in written["_integrity"].collect())
     direct = stats.climate_by_city_month(obs)
@@ -104,6 +105,25 @@ def test_star_integrity_and_conformed_aggregates(spark, base):
     assert conformed["dim_location"].count() == obs.select(F.lower("pays"), "ville").distinct().count()
 
 
+def test_fact_looks_up_stored_dimensions_without_a_shuffle(spark, data_dir):
+    obs, database = read_table(spark, os.path.join(data_dir, "sf0.001"), "meteo_data"), new_database(spark, "test-lookup")
+    first = {name: table.count() for name, table in jobs.star_load(spark, obs, database, buckets=4).items()}
+    again = jobs.star_load(spark, obs, database, buckets=4)
+    assert {name: table.count() for name, table in again.items()} == first
+    obs.repartition(4, "id").write.bucketBy(4, "id").sortBy("id").saveAsTable(f"{database}.observations")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_lookup_join(spark.table(f"{database}.observations"), again)
+        assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert fact.exceptAll(again["meteo_fait"]).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    least = obs.agg(F.min("id")).first()[0]
+    lacking = {**again, "dim_temps": again["dim_temps"].where(F.col("id") != least)}
+    assert star.fact_lookup_join(obs, lacking).count() == obs.count() - 1
+
+
 def test_integrity_check_finds_orphans_and_duplicates(spark):
     dims = {"dim_location": spark.createDataFrame([(1, "p", "v"), (1, "p", "w")], "id long, pays string, ville string"),
             "dim_temps": spark.createDataFrame([(1, None)], "id long, date_key int"),

@@ -76,31 +76,30 @@ def complete_hourly_series(rows: DataFrame, measures: tuple[str, ...] = SERIES_M
     has, ``n_filled`` counts a row's calculated values.
     """
     hour = F.unix_seconds(stored_hour_ts("date", "heure")) / 3600
-    held = rows.select("pays", "ville", hour.cast("long").alias("_h"), F.lit(True).alias("stored"),
-                       *[F.when(_present(m), F.col(m)).alias(m) for m in measures])
-    # Each row brings the hours up to the next one, so the site's hours are made where its rows already are.
+    held = rows.select("pays", "ville", hour.cast("long").alias("_h"), *measures)
+    held = held.withColumns({m: F.when(_present(m), F.struct(F.col("_h").alias("h"), F.col(m).alias("v"))) for m in measures})
+    # The present values on either side are looked up among the rows that exist, in one pass over a site's rows. Each row
+    # then brings the hours up to the next one, so the site's hours are made where its rows already are.
     site = Window.partitionBy("pays", "ville").orderBy("_h")
-    after = F.coalesce(F.lead("_h").over(site), F.col("_h") + 1)
-    every = held.withColumn("_next", after).select("*", F.explode(F.sequence("_h", F.col("_next") - 1)).alias("_at"))
-    own = F.col("_at") == F.col("_h")
-    every = every.select("pays", "ville", F.col("_at").alias("_h"), own.alias("stored"), *[F.when(own, F.col(m)).alias(m) for m in measures])
-    before, onwards = site.rowsBetween(Window.unboundedPreceding, 0), site.rowsBetween(0, Window.unboundedFollowing)
-    ends = {}
+    until_now = site.rowsBetween(Window.unboundedPreceding, 0)
+    lines = {"_next": F.coalesce(F.lead("_h").over(site), F.col("_h") + 1)}
     for m in measures:
-        point = F.when(F.col(m).isNotNull(), F.struct(F.col("_h").alias("h"), F.col(m).alias("v")))
-        ends |= {f"_a_{m}": F.last(point, True).over(before), f"_b_{m}": F.first(point, True).over(onwards)}
-    every = every.withColumns(ends)
+        following = F.expr(f"lead(`{m}`) IGNORE NULLS OVER (PARTITION BY pays, ville ORDER BY _h)")
+        lines |= {f"_a_{m}": F.last(m, True).over(until_now), f"_b_{m}": following}
+    every = held.withColumns(lines).select("*", F.explode(F.sequence("_h", F.col("_next") - 1)).alias("_at"))
+    own = F.col("_at") == F.col("_h")
+    value = {m: F.when(own, F.col(m)["v"]) for m in measures}
 
     def filled(m: str) -> Column:
         a, b = F.col(f"_a_{m}"), F.col(f"_b_{m}")
-        line = a["v"] + (b["v"] - a["v"]) * (F.col("_h") - a["h"]) / (b["h"] - a["h"])
-        return F.when(F.col(m).isNull() & (b["h"] - a["h"] - 1 <= max_gap), line)
+        line = a["v"] + (b["v"] - a["v"]) * (F.col("_at") - a["h"]) / (b["h"] - a["h"])
+        return F.when(value[m].isNull() & (b["h"] - a["h"] - 1 <= max_gap), line)
 
     n_filled = sum((filled(m).isNotNull().cast("int") for m in measures), F.lit(0))
     return every.select(
-        "pays", "ville", F.date_from_unix_date(F.floor(F.col("_h") / 24).cast("int")).alias("date"),
-        F.format_string("%02d:00:00", F.pmod("_h", F.lit(24))).alias("heure"),
-        *[F.coalesce(F.col(m), filled(m)).alias(m) for m in measures], "stored", n_filled.cast("int").alias("n_filled"))
+        "pays", "ville", F.date_from_unix_date(F.floor(F.col("_at") / 24).cast("int")).alias("date"),
+        F.format_string("%02d:00:00", F.pmod("_at", F.lit(24))).alias("heure"),
+        *[F.coalesce(value[m], filled(m)).alias(m) for m in measures], own.alias("stored"), n_filled.cast("int").alias("n_filled"))
 
 
 def first_available_hours(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import uuid
 
 import pytest
@@ -158,3 +159,28 @@ def test_backfill_requests_cover_the_window_month_by_month(spark, base):
     found = runs.request_plan_backfill(spark, base).groupBy("start_date", "end_date").agg(F.count("*").alias("n"))
     assert sorted(map(tuple, found.collect())) == [(a, b, sites) for a, b in (
         ("20241009", "20241031"), ("20241101", "20241130"), ("20241201", "20241223"))]
+
+
+def test_hourly_series_fills_short_gaps_in_one_pass_over_a_site(spark):
+    start, rnd = dt.datetime(2024, 2, 27), random.Random(5)
+    hours = [0, *[h for h in range(1, 400) if rnd.random() < 0.5 and not 100 < h < 140]]
+    reading = lambda: rnd.choice([None, float("nan"), -999.0, *[round(rnd.uniform(-5, 30), 1) for _ in range(3)]])
+    held = {h: [reading() for _ in series.SERIES_MEASURES] for h in hours}
+    rows = [("p", "v", (start + dt.timedelta(hours=h)).date(), f"{(h % 24):02d}:00:00", *v) for h, v in held.items()]
+    columns = "pays string, ville string, date date, heure string, " + ", ".join(f"{m} double" for m in series.SERIES_MEASURES)
+    found = series.complete_hourly_series(spark.createDataFrame(rows, columns))
+    expected = []
+    for h in range(hours[-1] + 1):
+        values, filled = [], 0
+        for m in range(len(series.SERIES_MEASURES)):
+            known = {k: v[m] for k, v in held.items() if v[m] is not None and v[m] == v[m] and v[m] != -999}
+            value = known.get(h)
+            a, b = max((k for k in known if k < h), default=None), min((k for k in known if k > h), default=None)
+            if value is None and None not in (a, b) and b - a - 1 <= 6:
+                value, filled = known[a] + (known[b] - known[a]) * (h - a) / (b - a), filled + 1
+            values.append(value)
+        at = start + dt.timedelta(hours=h)
+        expected.append(("p", "v", at.date(), f"{at:%H}:00:00", *values, h in held, filled))
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[2:4]) == expected
+    # A frame that ends with the site's last row is computed anew for every row, in time quadratic in a site's hours.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower().replace(" ", "").replace("$", "")
